@@ -34,14 +34,14 @@ def ordered_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "ord", survey_source_order())
 
 
-def _matches(staged: DataFrame, institutions: DataFrame) -> DataFrame:
+def match_names(staged: DataFrame, institutions: DataFrame) -> DataFrame:
     names = staged.select(F.col("nom_etab").alias("survey_name")).distinct()
     return match_institutions(names, institutions)
 
 
 def match_survey_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(survey_name, id_etab) for every distinct staged survey name; NULL without a match."""
-    return _matches(staged_surveys(spark, data_dir), read_table(spark, data_dir, "institutions"))
+    return match_names(staged_surveys(spark, data_dir), read_table(spark, data_dir, "institutions"))
 
 
 def decide_new_names(staged: DataFrame, matches: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def resolve_new_institutions(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Created or absorbed, for each unmatched survey name; writes the created institutions."""
     staged = ordered_survey_lines(spark, data_dir)
-    matches = _matches(staged, read_table(spark, data_dir, "institutions"))
+    matches = match_names(staged, read_table(spark, data_dir, "institutions"))
     decisions = decide_new_names(staged, matches)
     out_dir = out_dir or new_run_dir(spark, "resolve_new_institutions")
     created_institutions(decisions).write.mode("errorifexists").parquet(f"{out_dir}/institutions")
@@ -74,7 +74,7 @@ def resolve_new_institutions(spark: SparkSession, data_dir: str,
 
 def line_institutions(staged: DataFrame, institutions: DataFrame) -> DataFrame:
     """Staged survey rows with ``institution``: the stored id as text, else the resolved name."""
-    matches = _matches(staged, institutions)
+    matches = match_names(staged, institutions)
     decisions = decide_new_names(staged, matches)
     names = (matches.join(decisions.select("survey_name", "resolved_name"), "survey_name", "left")
              .select(F.col("survey_name").alias("nom_etab"),
