@@ -295,3 +295,81 @@ def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
         warehouse = run_admissions_load(spark, data_dir, [y], warehouse, f"{out_dir}/admissions_{y}").warehouse
     warehouse = run_survey_load(spark, data_dir, warehouse, f"{out_dir}/surveys")
     return wh.table_volumes(spark, {t: warehouse.read(spark, t) for t in WAREHOUSE_TABLES})
+
+
+# ---------------------------------------------------------------- dimensions alone
+
+
+def _all_staged_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "landed_files")
+    headers = read_table(spark, data_dir, "file_headers")
+    return (st.stage_admission_rows(read_table(spark, data_dir, "admission_lines"), files, headers)
+            .join(files.select("file_id", "path"), "file_id")
+            .withColumn("ord", admission_source_order()))
+
+
+def extract_institutions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored institutions plus one per unseen code of the admissions lines; writes the table."""
+    out = wh.extract_institutions(_all_staged_in_order(spark, data_dir),
+                                  read_table(spark, data_dir, "institutions"))
+    out_dir = out_dir or new_run_dir(spark, "extract_institutions")
+    path = _write(out, f"{out_dir}/institutions")
+    return spark.read.parquet(path).select("uai", "nom", "ville", "departement", "region",
+                                           "academie", "type_etab", "is_new")
+
+
+def extract_programmes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored programmes plus one per unseen (institution, label) of the lines; writes the table."""
+    lines = _all_staged_in_order(spark, data_dir)
+    institutions = wh.extract_institutions(lines, read_table(spark, data_dir, "institutions"))
+    out = wh.extract_programmes(lines, institutions, read_table(spark, data_dir, "programmes"),
+                                read_table(spark, data_dir, "study_fields"))
+    out_dir = out_dir or new_run_dir(spark, "extract_programmes")
+    path = _write(out, f"{out_dir}/programmes")
+    return spark.read.parquet(path).select("uai", "libelle", "niveau", "field_code", "is_new")
+
+
+# ---------------------------------------------------------------- audits and deletes
+
+
+def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every declared warehouse constraint, zero counts included."""
+    from campuslens.operators.integrity import audit
+
+    return audit({t: read_table(spark, data_dir, t) for t in WAREHOUSE_TABLES})
+
+
+def cascade_delete_institutions(spark: SparkSession, data_dir: str, uais=(),
+                                out_dir: str | None = None) -> DataFrame:
+    """Delete institutions by code with their programmes and facts; write the four tables.
+
+    The codes are matched exactly.  They are given as a list and joined as a
+    broadcast table, so the number of codes is bounded by what the caller passes.
+    """
+    inst = read_table(spark, data_dir, "institutions")
+    progs = read_table(spark, data_dir, "programmes")
+    codes = spark.createDataFrame([(u,) for u in uais], "uai string").distinct()
+    gone_etab = inst.join(F.broadcast(codes), "uai", "left_semi").select("id_etab").distinct()
+    gone_form = progs.join(gone_etab, "id_etab", "left_semi").select("id_form").distinct()
+    kept = {
+        "institutions": inst.join(F.broadcast(codes), "uai", "left_anti"),
+        "programmes": progs.join(gone_etab, "id_etab", "left_anti"),
+        "admission_stats": read_table(spark, data_dir, "admission_stats").join(gone_form, "id_form",
+                                                                                "left_anti"),
+        "outcome_stats": read_table(spark, data_dir, "outcome_stats").join(gone_form, "id_form",
+                                                                            "left_anti"),
+    }
+    out_dir = out_dir or new_run_dir(spark, "cascade_delete_institutions")
+    parts = []
+    for name, df in kept.items():
+        path = _write(df, f"{out_dir}/{name}")
+        both = (read_table(spark, data_dir, name).select(F.lit(False).alias("kept"))
+                .unionByName(spark.read.parquet(path).select(F.lit(True).alias("kept"))))
+        parts.append(both.agg(
+            (F.count_if(~F.col("kept")) - F.count_if(F.col("kept"))).alias("deleted"),
+            F.count_if(F.col("kept")).alias("remaining"))
+            .select(F.lit(name).alias("table_name"), "deleted", "remaining"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
