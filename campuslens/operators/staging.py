@@ -64,16 +64,18 @@ def _nullify(lines: DataFrame, columns) -> DataFrame:
 
 
 def classify_admission_lines(lines: DataFrame, landed_files: DataFrame,
-                             file_headers: DataFrame) -> DataFrame:
+                             file_headers: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct admissions line with its cleaned fields and ``failed`` checks.
 
     ``failed`` is empty for a line that stages, else it lists ``invalid_uai``
-    and/or ``too_many_fields``.
+    and/or ``too_many_fields``.  ``dedupe=False`` is for input already free of
+    repeated deliveries, such as a de-duplicated stream.
     """
     files = (files_with_width(landed_files, file_headers)
              .filter(F.col("kind") == "admissions")
              .select("file_id", "campaign_year", "width"))
-    rows = _nullify(distinct_lines(lines), ADMISSION_TEXT_COLUMNS).join(files, "file_id")
+    rows = _nullify(distinct_lines(lines) if dedupe else lines, ADMISSION_TEXT_COLUMNS).join(
+        files, "file_id")
     uai = strip(F.col("uai"))
     failed = F.array_compact(F.array(
         F.when(~F.coalesce(uai.rlike(UAI_RE), F.lit(False)), F.lit("invalid_uai")),
@@ -120,11 +122,11 @@ def in_horizon(situation: Column) -> Column:
 
 
 def typed_survey_lines(lines: DataFrame, landed_files: DataFrame,
-                       file_headers: DataFrame) -> DataFrame:
+                       file_headers: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct lines of readable survey files, typed, with an ``in_horizon`` flag."""
     files = survey_files(landed_files, file_headers)
-    rows = _nullify(distinct_lines(lines), SURVEY_TEXT_COLUMNS).join(files.select("file_id", "kind"),
-                                                                      "file_id")
+    rows = _nullify(distinct_lines(lines) if dedupe else lines, SURVEY_TEXT_COLUMNS).join(
+        files.select("file_id", "kind"), "file_id")
     return rows.select(
         "file_id", "line_no", "landed_at",
         F.when(F.col("kind") == "survey_master", F.lit("Master")).otherwise(F.lit("Licence Pro"))

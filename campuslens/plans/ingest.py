@@ -159,7 +159,7 @@ def late_landed_lines(spark: SparkSession, data_dir: str, delay_days: int = 30)
         gap = F.unix_micros("landed_at") - F.unix_micros("file_landed_at")
         parts.append(lines.join(files, "file_id").filter(gap > F.lit(delay_days * day)).select(
             F.lit(source).alias("source"), "file_id", "line_no", "file_landed_at", "landed_at",
-            F.floor(gap / F.lit(day)).cast("int").alias("days_late")))
+            F.call_function("div", gap, F.lit(day)).cast("int").alias("days_late")))
     return parts[0].unionByName(parts[1])
 
 
