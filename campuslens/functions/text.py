@@ -15,11 +15,14 @@ MISSING_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Unicode white space removed at both ends of a field: ASCII controls \t..\r,
-# the file/group/record/unit separators, space, next line, no-break space and the
-# Unicode space separators, line and paragraph separators.
-_WS = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-_STRIP_RE = rf"^{_WS}+|{_WS}+$"
+# Unicode white space removed at both ends of a field, the characters Python's
+# str.strip removes: \t \n \x0b \x0c \r, the separators \x1c-\x1f, space,
+# next line \x85, no-break space \xa0, ogham space \u1680, the spaces
+# \u2000-\u200a, line and paragraph separators \u2028 \u2029, narrow no-break
+# space \u202f, medium mathematical space \u205f and ideographic space \u3000.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 # A plain number: optional sign, digits with an optional point, optional exponent.
 PLAIN_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -48,7 +51,7 @@ def is_missing(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove Unicode white space (tabs and no-break spaces included) at both ends."""
-    return F.regexp_replace(col(c), _STRIP_RE, "")
+    return F.trim(col(c), F.lit(WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:

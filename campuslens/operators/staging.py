@@ -55,8 +55,14 @@ def files_with_width(landed_files: DataFrame, file_headers: DataFrame) -> DataFr
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); repeated deliveries are identical copies."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no).
+
+    Repeated deliveries are identical copies, so a plain ``distinct`` removes
+    them; it plans as a hash aggregation that drops local copies before the
+    shuffle, where de-duplicating on the key alone would sort every row to keep
+    an arbitrary one.
+    """
+    return lines.distinct()
 
 
 def _nullify(lines: DataFrame, columns) -> DataFrame:

@@ -39,8 +39,7 @@ SURVEY_JOIN_KEYWORDS = ("domaine", "diplome", "disc")
 
 def _distinct_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     files = read_table(spark, data_dir, "landed_files").select("file_id")
-    return read_table(spark, data_dir, table).dropDuplicates(["file_id", "line_no"]).join(
-        files, "file_id", "left_semi")
+    return read_table(spark, data_dir, table).distinct().join(files, "file_id", "left_semi")
 
 
 def _long(wide: DataFrame, columns: Sequence[str], stats: Sequence[str]) -> DataFrame:
@@ -106,18 +105,36 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of each numeric column of each file."""
+    """Count, mean, deviation, extremes and exact quartiles of each numeric column of each file.
+
+    Only the bound columns typed as numbers in at least one file are unpivoted
+    (there are at most 34 such names), and a semi-join on the (file, column)
+    types keeps each file's own numeric columns; that table grows with the number
+    of files, so adaptive execution chooses its join from its measured size.
+    """
     types = infer_column_types(spark, data_dir).filter(
         F.col("inferred_type").isin("bigint", "double")).select("file_id", "column_name")
+    numeric = {r.column_name for r in types.select("column_name").distinct().collect()}
     parts = []
     for table, cols in LINE_TABLES:
+        chosen = [c for c in cols if c in numeric]
+        if not chosen:
+            continue
         lines = _distinct_lines(spark, data_dir, table)
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                   plain_number(null_if_missing(F.col(c))).alias("v")) for c in cols])
+                                   plain_number(null_if_missing(F.col(c))).alias("v"))
+                          for c in chosen])
         parts.append(lines.select("file_id", F.explode(cells).alias("x"))
                      .select("file_id", "x.column_name", "x.v"))
-    values = (parts[0].unionByName(parts[1]).join(F.broadcast(types), ["file_id", "column_name"])
-              .filter(F.col("v").isNotNull()))
+    if not parts:
+        return spark.createDataFrame([], "file_id bigint, column_name string, count bigint, "
+                                         "mean double, std double, min double, q25 double, "
+                                         "q50 double, q75 double, max double")
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    values = (values.filter(F.col("v").isNotNull())
+              .join(types, ["file_id", "column_name"], "left_semi"))
     moments = values.groupBy("file_id", "column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
     quart = exact_quantiles(values, ["file_id", "column_name"], "v", (0.25, 0.5, 0.75))
