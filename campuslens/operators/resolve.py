@@ -10,7 +10,8 @@
   rarest keeps the candidate lists short.  Candidates are confirmed with
   ``contains``.
 * Sequential absorption of new names and connected components of linked names
-  are iterated to a fixed point; each round is checkpointed to keep the plan short.
+  are iterated to a fixed point; each round is written as a table below the
+  shared checkpoint folder and read back, which cuts the lineage in one job.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.session import shared_root
+from campuslens.session import new_run_dir
 
 PREFIX_CHARS = 25
 GRAM = 3
@@ -61,6 +62,11 @@ def _grams(text: Column, n: Column | int) -> Column:
         F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(text, i, n)))
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _tagger(g: int):
     """A one-argument lambda tagging an n-gram with its length."""
     return lambda s: F.struct(F.lit(g).alias("g"), s.alias("gram"))
@@ -121,8 +127,8 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
     a name with a created candidate is absorbed, a name whose candidates are all
     absorbed (or has none) is created.  Returns (survey_name, created, resolved_name).
     """
-    shared_root(names.sparkSession)
-    names = names.select("survey_name", "ord")
+    run = new_run_dir(names.sparkSession, "absorb_new_names")
+    names = _materialize(names.select("survey_name", "ord"), f"{run}/names")
     pairs = containment_pairs(
         names.select(F.col("survey_name").alias("pid"),
                      name_pattern(F.col("survey_name")).alias("pattern")),
@@ -132,9 +138,10 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
                .join(names.withColumnRenamed("survey_name", "tid")
                      .withColumnRenamed("ord", "t_ord"), "tid")
                .filter(F.col("t_ord") < F.col("p_ord"))
-               .select("pid", "tid", "t_ord")).checkpoint()
-    status = names.select("survey_name", F.lit(None).cast("boolean").alias("created")).checkpoint()
-    for _ in range(max_rounds):
+               .select("pid", "tid", "t_ord"))
+    earlier = _materialize(earlier, f"{run}/candidates")
+    status = names.select("survey_name", F.lit(None).cast("boolean").alias("created"))
+    for n in range(max_rounds):
         cand = (earlier.join(status.select(F.col("survey_name").alias("tid"),
                                            F.col("created").alias("t_created")), "tid")
                 .groupBy("pid").agg(
@@ -145,8 +152,8 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
                    F.col("created"),
                    F.when(F.coalesce(F.col("any_created"), F.lit(False)), F.lit(False))
                    .when(~F.coalesce(F.col("any_open"), F.lit(False)), F.lit(True)))
-                   .alias("created"))).checkpoint()
-        status = nxt
+                   .alias("created")))
+        status = _materialize(nxt, f"{run}/round={n}")
         if status.filter(F.col("created").isNull()).limit(1).count() == 0:
             break
     absorbed_by = (earlier.join(status.filter(F.col("created"))
@@ -165,22 +172,23 @@ def linked_components(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
     component in code-point order.  Labels are propagated along the links until
     no label changes; every round is checkpointed.
     """
-    shared_root(names.sparkSession)
-    names = names.select("name").distinct()
+    run = new_run_dir(names.sparkSession, "linked_components")
+    names = _materialize(names.select("name").distinct(), f"{run}/names")
     pairs = containment_pairs(
         names.select(F.col("name").alias("pid"), name_pattern(F.col("name")).alias("pattern")),
         names.select(F.col("name").alias("tid"), F.lower("name").alias("text")))
     edges = pairs.filter(F.col("pid") != F.col("tid")).select(
         F.col("pid").alias("a"), F.col("tid").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .distinct().checkpoint()
-    label = names.select("name", F.col("name").alias("cluster")).checkpoint()
-    for _ in range(max_rounds):
+    edges = _materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                         .distinct(), f"{run}/edges")
+    label = names.select("name", F.col("name").alias("cluster"))
+    for n in range(max_rounds):
         via = (edges.join(label.select(F.col("name").alias("b"), F.col("cluster").alias("lb")), "b")
                .groupBy("a").agg(F.min("lb").alias("lb")))
         nxt = (label.join(via.withColumnRenamed("a", "name"), "name", "left")
                .select("name", F.least("cluster", F.coalesce("lb", "cluster")).alias("cluster"),
-                       (F.col("lb") < F.col("cluster")).alias("changed"))).checkpoint()
+                       (F.col("lb") < F.col("cluster")).alias("changed")))
+        nxt = _materialize(nxt, f"{run}/round={n}")
         label = nxt.select("name", "cluster")
         if nxt.filter(F.col("changed")).limit(1).count() == 0:
             break

@@ -37,7 +37,11 @@ ADMISSION_JOIN_KEYWORDS = ("fili", "domaine", "lib_for")
 SURVEY_JOIN_KEYWORDS = ("domaine", "diplome", "disc")
 
 
-def _distinct_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _distinct_lines(spark: SparkSession, data_dir: str, table: str,
+                    lines: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Distinct lines of landed files; taken from ``lines`` when the caller has them already."""
+    if lines is not None:
+        return lines[table]
     files = read_table(spark, data_dir, "landed_files").select("file_id")
     return read_table(spark, data_dir, table).distinct().join(files, "file_id", "left_semi")
 
@@ -50,10 +54,11 @@ def _long(wide: DataFrame, columns: Sequence[str], stats: Sequence[str]) -> Data
         "file_id", "x.column_name", "n_rows", *[f"x.{s}" for s in stats])
 
 
-def _type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def _type_stats(spark: SparkSession, data_dir: str,
+                lines_by_table: dict[str, DataFrame] | None = None) -> DataFrame:
     parts = []
     for table, cols in LINE_TABLES:
-        lines = _distinct_lines(spark, data_dir, table)
+        lines = _distinct_lines(spark, data_dir, table, lines_by_table)
         aggs = [F.count(F.lit(1)).alias("n_rows")]
         for c in cols:
             v = null_if_missing(F.col(c))
@@ -67,9 +72,10 @@ def _type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_column_types(spark: SparkSession, data_dir: str,
+                       lines: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per landed file and bound column: line count and the type the column reads as."""
-    s = _type_stats(spark, data_dir)
+    s = _type_stats(spark, data_dir, lines)
     inferred = (F.when(F.col("present") == 0, "empty")
                 .when(F.col("integer") == F.col("n_rows"), "bigint")
                 .when(F.col("number") == F.col("present"), "double")
@@ -87,11 +93,12 @@ def _half_even_pct(n_missing: F.Column, n_rows: F.Column) -> F.Column:
     return ((q + up).cast("double") / 10.0)
 
 
-def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_value_profile(spark: SparkSession, data_dir: str,
+                          lines_by_table: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per landed file and bound column: missing count and share, and the first present value."""
     parts = []
     for table, cols in LINE_TABLES:
-        lines = _distinct_lines(spark, data_dir, table)
+        lines = _distinct_lines(spark, data_dir, table, lines_by_table)
         aggs = [F.count(F.lit(1)).alias("n_rows")]
         for c in cols:
             miss = is_missing(F.col(c))
@@ -104,7 +111,9 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("first"), F.lit("N/A")).alias("first_example"))
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, data_dir: str,
+                    lines_by_table: dict[str, DataFrame] | None = None,
+                    types: DataFrame | None = None) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column of each file.
 
     Only the bound columns typed as numbers in at least one file are unpivoted
@@ -112,15 +121,15 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     types keeps each file's own numeric columns; that table grows with the number
     of files, so adaptive execution chooses its join from its measured size.
     """
-    types = infer_column_types(spark, data_dir).filter(
-        F.col("inferred_type").isin("bigint", "double")).select("file_id", "column_name")
+    types = (types if types is not None else infer_column_types(spark, data_dir, lines_by_table)) \
+        .filter(F.col("inferred_type").isin("bigint", "double")).select("file_id", "column_name")
     numeric = {r.column_name for r in types.select("column_name").distinct().collect()}
     parts = []
     for table, cols in LINE_TABLES:
         chosen = [c for c in cols if c in numeric]
         if not chosen:
             continue
-        lines = _distinct_lines(spark, data_dir, table)
+        lines = _distinct_lines(spark, data_dir, table, lines_by_table)
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                    plain_number(null_if_missing(F.col(c))).alias("v"))
                           for c in chosen])
@@ -218,11 +227,12 @@ def join_key_discovery(spark: SparkSession, data_dir: str, admissions_file: int
     return shared.unionByName(left).unionByName(right)
 
 
-def file_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def file_preview(spark: SparkSession, data_dir: str, n: int = 3,
+                 lines_by_table: dict[str, DataFrame] | None = None) -> DataFrame:
     """The first ``n`` distinct lines of every landed file, with their bound fields."""
     parts = []
     for table, cols in LINE_TABLES:
-        lines = _distinct_lines(spark, data_dir, table)
+        lines = _distinct_lines(spark, data_dir, table, lines_by_table)
         w = Window.partitionBy("file_id").orderBy("line_no")
         parts.append(lines.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
                      .select("file_id", "line_no", F.array(*[F.col(c) for c in cols]).alias("fields")))
@@ -230,23 +240,36 @@ def file_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 
 def profile_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every profile over all landed files, write each report, and list them."""
+    """Run every profile over all landed files, write each report, and list them.
+
+    The distinct lines of each table are written once and every profile reads
+    them from there; the numeric summary reuses the written column types.
+    """
     out_dir = out_dir or new_run_dir(spark, "profile_landed_files")
+    lines = {}
+    for table, _ in LINE_TABLES:
+        path = f"{out_dir}/distinct_{table}"
+        _distinct_lines(spark, data_dir, table).write.mode("errorifexists").parquet(path)
+        lines[table] = spark.read.parquet(path)
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    types = written("column_types", infer_column_types(spark, data_dir, lines))
+    audit = written("header_audit", header_audit(spark, data_dir))
     reports = {
-        "column_types": infer_column_types(spark, data_dir),
-        "missing_values": missing_value_profile(spark, data_dir),
-        "numeric_summary": numeric_summary(spark, data_dir),
-        "header_audit": header_audit(spark, data_dir),
-        "rename_suggestions": rename_suggestions(spark, data_dir),
-        "join_keys": join_key_discovery(spark, data_dir),
-        "preview": file_preview(spark, data_dir),
+        "column_types": types,
+        "missing_values": written("missing_values", missing_value_profile(spark, data_dir, lines)),
+        "numeric_summary": written("numeric_summary", numeric_summary(spark, data_dir, lines, types)),
+        "header_audit": audit,
+        "rename_suggestions": written("rename_suggestions", rename_suggestions(spark, data_dir)),
+        "join_keys": written("join_keys", join_key_discovery(spark, data_dir)),
+        "preview": written("preview", file_preview(spark, data_dir, lines_by_table=lines)),
     }
-    parts = []
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path")))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("report"), "rows", F.lit(f"{out_dir}/{name}").alias("path"))
+             for name, df in reports.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

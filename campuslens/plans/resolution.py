@@ -34,6 +34,17 @@ def ordered_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "ord", survey_source_order())
 
 
+def staged_once(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """The ordered staged survey rows, written once below ``run_dir`` and read back.
+
+    Resolution uses the staged names several times (as patterns, as texts and in
+    joins); reading them from one written table keeps staging to a single pass.
+    """
+    path = f"{run_dir}/staged_survey_lines"
+    ordered_survey_lines(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def match_names(staged: DataFrame, institutions: DataFrame) -> DataFrame:
     names = staged.select(F.col("nom_etab").alias("survey_name")).distinct()
     return match_institutions(names, institutions)
@@ -41,7 +52,8 @@ def match_names(staged: DataFrame, institutions: DataFrame) -> DataFrame:
 
 def match_survey_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(survey_name, id_etab) for every distinct staged survey name; NULL without a match."""
-    return match_names(staged_surveys(spark, data_dir), read_table(spark, data_dir, "institutions"))
+    staged = staged_once(spark, data_dir, new_run_dir(spark, "match_survey_institutions"))
+    return match_names(staged, read_table(spark, data_dir, "institutions"))
 
 
 def decide_new_names(staged: DataFrame, matches: DataFrame) -> DataFrame:
@@ -64,10 +76,10 @@ def created_institutions(decisions: DataFrame) -> DataFrame:
 def resolve_new_institutions(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Created or absorbed, for each unmatched survey name; writes the created institutions."""
-    staged = ordered_survey_lines(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "resolve_new_institutions")
+    staged = staged_once(spark, data_dir, out_dir)
     matches = match_names(staged, read_table(spark, data_dir, "institutions"))
     decisions = decide_new_names(staged, matches)
-    out_dir = out_dir or new_run_dir(spark, "resolve_new_institutions")
     created_institutions(decisions).write.mode("errorifexists").parquet(f"{out_dir}/institutions")
     return decisions
 
@@ -105,19 +117,19 @@ def survey_programmes(lines: DataFrame, programmes: DataFrame, study_fields: Dat
 def resolve_survey_programmes(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Find or create the programme of every survey line from 2010; writes the programmes."""
-    staged = ordered_survey_lines(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "resolve_survey_programmes")
+    staged = staged_once(spark, data_dir, out_dir)
     lines = line_institutions(staged, read_table(spark, data_dir, "institutions")).filter(
         F.col("annee") >= MIN_SURVEY_YEAR)
     out = survey_programmes(lines, read_table(spark, data_dir, "programmes"),
                             read_table(spark, data_dir, "study_fields"))
-    out_dir = out_dir or new_run_dir(spark, "resolve_survey_programmes")
     out.write.mode("errorifexists").parquet(f"{out_dir}/programmes")
     return spark.read.parquet(f"{out_dir}/programmes")
 
 
 def level_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey programmes reported at both master and licence level (merged by the load)."""
-    staged = ordered_survey_lines(spark, data_dir)
+    staged = staged_once(spark, data_dir, new_run_dir(spark, "level_collision_report"))
     lines = line_institutions(staged, read_table(spark, data_dir, "institutions"))
     g = lines.groupBy("institution", "discipline").agg(
         F.min_by("niveau", "ord").alias("first_level"),
@@ -129,5 +141,6 @@ def level_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def institution_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of stored and survey institution names linked by prefix containment."""
     stored = read_table(spark, data_dir, "institutions").select(F.col("nom").alias("name"))
-    survey = staged_surveys(spark, data_dir).select(F.col("nom_etab").alias("name"))
+    staged = staged_once(spark, data_dir, new_run_dir(spark, "institution_name_clusters"))
+    survey = staged.select(F.col("nom_etab").alias("name"))
     return linked_components(stored.unionByName(survey).distinct())
