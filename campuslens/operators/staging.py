@@ -110,9 +110,14 @@ def quarantined_admissions(classified: DataFrame) -> DataFrame:
 
 
 def stage_admission_rows(lines: DataFrame, landed_files: DataFrame,
-                         file_headers: DataFrame) -> DataFrame:
-    """The staged admissions rows (lazy)."""
-    return staged_admissions(classify_admission_lines(lines, landed_files, file_headers))
+                         file_headers: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The staged admissions rows (lazy).
+
+    With ``dedupe=False`` repeated deliveries stay in; consumers that only take
+    the first or last line of a key, or that de-duplicate their own narrow
+    result, avoid shuffling whole lines that way.
+    """
+    return staged_admissions(classify_admission_lines(lines, landed_files, file_headers, dedupe))
 
 
 def survey_files(landed_files: DataFrame, file_headers: DataFrame) -> DataFrame:

@@ -94,9 +94,11 @@ def stage_survey_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return staged
 
 
-def staged_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_admissions(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Staged admissions rows; ``dedupe=False`` keeps repeated deliveries (identical copies)."""
     files, headers = _landing(spark, data_dir)
-    return st.stage_admission_rows(read_table(spark, data_dir, "admission_lines"), files, headers)
+    return st.stage_admission_rows(read_table(spark, data_dir, "admission_lines"), files, headers,
+                                   dedupe)
 
 
 def staged_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +108,13 @@ def staged_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_admission_lines(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
-    """The rules each staged admissions line breaks; rejected lines are written apart."""
-    checked = validate_admissions(staged_admissions(spark, data_dir)).select(
-        "file_id", "line_no", "accepted", "rules")
+    """The rules each staged admissions line breaks; rejected lines are written apart.
+
+    Copies of a line break the same rules, so lines are checked as landed and
+    only the narrow (line, rules) result is de-duplicated.
+    """
+    checked = validate_admissions(staged_admissions(spark, data_dir, dedupe=False)).select(
+        "file_id", "line_no", "accepted", "rules").distinct()
     out_dir = out_dir or new_run_dir(spark, "validate_admission_lines")
     written = _write(checked, f"{out_dir}/checked")
     written.filter(~F.col("accepted")).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
@@ -117,7 +123,8 @@ def validate_admission_lines(spark: SparkSession, data_dir: str,
 
 def admission_load_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected staged lines per admissions file, as the load reports them."""
-    checked = validate_admissions(staged_admissions(spark, data_dir))
+    checked = (validate_admissions(staged_admissions(spark, data_dir, dedupe=False))
+               .select("file_id", "line_no", "accepted").distinct())
     counts = checked.groupBy("file_id").agg(F.count_if(F.col("accepted")).alias("ok"),
                                             F.count_if(~F.col("accepted")).alias("ko"))
     files = read_table(spark, data_dir, "landed_files").select(
@@ -166,13 +173,15 @@ def late_landed_lines(spark: SparkSession, data_dir: str, delay_days: int = 30)
 def campaign_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged admissions lines whose own year differs from their file's campaign."""
     files, headers = _landing(spark, data_dir)
-    c = st.classify_admission_lines(read_table(spark, data_dir, "admission_lines"), files, headers)
+    c = st.classify_admission_lines(read_table(spark, data_dir, "admission_lines"), files, headers,
+                                    dedupe=False)
     y = plain_number(F.col("raw_annee"))
     integral = (y % 1 == 0) & (F.abs(y) < 9.0e18)
     return (c.filter(F.size("failed") == 0)
             .withColumn("y", y)
             .filter(integral & (F.col("y") != F.col("campaign_year")))
-            .select("file_id", "line_no", "campaign_year", F.col("y").cast("bigint").alias("line_year")))
+            .select("file_id", "line_no", "campaign_year", F.col("y").cast("bigint").alias("line_year"))
+            .distinct())
 
 
 def admission_source_order() -> F.Column:
@@ -183,7 +192,7 @@ def admission_source_order() -> F.Column:
 
 def _staged_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "landed_files").select("file_id", "path")
-    return staged_admissions(spark, data_dir).join(files, "file_id").withColumn(
+    return staged_admissions(spark, data_dir, dedupe=False).join(files, "file_id").withColumn(
         "ord", admission_source_order())
 
 

@@ -57,7 +57,7 @@ def field_classifier_pipeline() -> Pipeline:
     level = StringIndexer(inputCol="niveau", outputCol="level_ix", handleInvalid="keep")
     level_vec = OneHotEncoder(inputCols=["level_ix"], outputCols=["level_vec"], handleInvalid="keep")
     features = VectorAssembler(inputCols=["idf_w", "idf_p", "level_vec"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=40,
                                regParam=1e-4, elasticNetParam=0.0, family="multinomial")
     return Pipeline(stages=[words, pairs, tf_w, tf_p, idf_w, idf_p, level, level_vec, features,
                             model])

@@ -110,17 +110,21 @@ def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Wa
     Dimensions are extracted from every staged line (rejected ones included), in
     source order, before facts are validated, so a rejected line still adds its
     institution and programme.  The last accepted line of each programme and
-    campaign sets every measure of its fact.
+    campaign sets every measure of its fact.  Repeated deliveries are identical,
+    so they change neither the first nor the last line of a key; they are only
+    removed where lines are counted or listed.  Loading several years in one call
+    gives the tables of loading them one after the other in year order.
     """
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     campaigns = warehouse.read(spark, "campaigns").select(
         "id_campagne", F.col("annee").alias("campaign_year"))
     classified = (st.classify_admission_lines(read_table(spark, data_dir, "admission_lines"),
-                                              files, headers)
+                                              files, headers, dedupe=False)
                   .filter(F.col("campaign_year").isin(*years))
                   .join(F.broadcast(campaigns), "campaign_year"))
-    quarantine_path = _write(st.quarantined_admissions(classified), f"{out_dir}/quarantine")
+    quarantine_path = _write(st.quarantined_admissions(classified).distinct(),
+                             f"{out_dir}/quarantine")
     staged = (classified.filter(F.size("failed") == 0)
               .join(files.select("file_id", "path"), "file_id")
               .withColumn("ord", admission_source_order()))
@@ -147,12 +151,13 @@ def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Wa
                             list(wh.ADMISSION_FACT_COUNTS + wh.ADMISSION_FACT_PCTS), "id_ps", "admission")
     facts_path = _write(facts, f"{out_dir}/admission_stats")
 
-    counters = (checked.groupBy("file_id", "path", "campaign_year")
+    once = checked.select("file_id", "path", "campaign_year", "line_no", "accepted").distinct()
+    counters = (once.groupBy("file_id", "path", "campaign_year")
                 .agg(F.count_if(F.col("accepted")).alias("ok"),
                      F.count_if(~F.col("accepted")).alias("ko")))
     counters_path = _write(counters, f"{out_dir}/counters")
-    rejected_path = _write(checked.filter(~F.col("accepted")).select("file_id", "line_no", "rules"),
-                           f"{out_dir}/rejected")
+    rejected_path = _write(checked.filter(~F.col("accepted")).select("file_id", "line_no", "rules")
+                           .distinct(), f"{out_dir}/rejected")
     for row in spark.read.parquet(counters_path).toLocalIterator():
         log.info("admissions %s (%s): ok %s, ko %s", row.path, row.campaign_year, row.ok, row.ko)
     paths = dict(warehouse.paths, institutions=inst_path, programmes=prog_path,
@@ -291,8 +296,8 @@ def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
     """Reset or keep the warehouse, load admissions of ``years``, then surveys; report volumes."""
     out_dir = out_dir or new_run_dir(spark, "load_warehouse_full")
     warehouse = reset_tables(spark, data_dir, f"{out_dir}/reset") if reset else Warehouse.at(data_dir)
-    for y in years:
-        warehouse = run_admissions_load(spark, data_dir, [y], warehouse, f"{out_dir}/admissions_{y}").warehouse
+    warehouse = run_admissions_load(spark, data_dir, list(years), warehouse,
+                                    f"{out_dir}/admissions").warehouse
     warehouse = run_survey_load(spark, data_dir, warehouse, f"{out_dir}/surveys")
     return wh.table_volumes(spark, {t: warehouse.read(spark, t) for t in WAREHOUSE_TABLES})
 
@@ -303,7 +308,8 @@ def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
 def _all_staged_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
-    return (st.stage_admission_rows(read_table(spark, data_dir, "admission_lines"), files, headers)
+    return (st.stage_admission_rows(read_table(spark, data_dir, "admission_lines"), files, headers,
+                                    dedupe=False)
             .join(files.select("file_id", "path"), "file_id")
             .withColumn("ord", admission_source_order()))
 
