@@ -22,7 +22,6 @@ from campuslens.functions.text import (
     strip,
     truncate_to_int,
 )
-from campuslens.sources.tables import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMNS
 
 UAI_RE = r"^[0-9]{7}[A-Z]$"
 SURVEY_KINDS = ("survey_master", "survey_licence")
@@ -80,8 +79,10 @@ def classify_admission_lines(lines: DataFrame, landed_files: DataFrame,
     files = (files_with_width(landed_files, file_headers)
              .filter(F.col("kind") == "admissions")
              .select("file_id", "campaign_year", "width"))
-    rows = _nullify(distinct_lines(lines) if dedupe else lines, ADMISSION_TEXT_COLUMNS).join(
-        files, "file_id")
+    used = lines.select("file_id", "line_no", "landed_at", "n_fields", "annee", "uai",
+                        *ADMISSION_TEXT_FIELDS, *ADMISSION_MEASURES)
+    rows = _nullify(distinct_lines(used) if dedupe else used,
+                    ("annee", "uai") + ADMISSION_TEXT_FIELDS + ADMISSION_MEASURES).join(files, "file_id")
     uai = strip(F.col("uai"))
     failed = F.array_compact(F.array(
         F.when(~F.coalesce(uai.rlike(UAI_RE), F.lit(False)), F.lit("invalid_uai")),
@@ -136,7 +137,10 @@ def typed_survey_lines(lines: DataFrame, landed_files: DataFrame,
                        file_headers: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct lines of readable survey files, typed, with an ``in_horizon`` flag."""
     files = survey_files(landed_files, file_headers)
-    rows = _nullify(distinct_lines(lines) if dedupe else lines, SURVEY_TEXT_COLUMNS).join(
+    used = lines.select("file_id", "line_no", "landed_at", "annee", "nom_etab", "discipline",
+                        "situation", *SURVEY_MEASURES)
+    rows = _nullify(distinct_lines(used) if dedupe else used,
+                    ("annee", "nom_etab", "discipline", "situation") + SURVEY_MEASURES).join(
         files.select("file_id", "kind"), "file_id")
     return rows.select(
         "file_id", "line_no", "landed_at",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from campuslens.functions.numeric import rounded_mean
 from campuslens.functions.text import strip
 from campuslens.plans.star import load_star
-from campuslens.sources import read_table
+from campuslens.sources import read_lines, read_table
 
 HLL_LG_K = 14
 ACCURACY = 10000
@@ -77,7 +77,7 @@ def approx_top_tracks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     which is within any count-error bound.
     """
     t = strip(F.col("filiere_agregee"))
-    counts = (read_table(spark, data_dir, "admission_lines").select(t.alias("filiere_agregee"))
+    counts = (read_lines(spark, data_dir, "admission_lines").select(t.alias("filiere_agregee"))
               .filter(F.col("filiere_agregee").isNotNull() & (F.col("filiere_agregee") != ""))
               .groupBy("filiere_agregee").agg(F.count(F.lit(1)).alias("approx_count")))
     return counts.orderBy(F.col("approx_count").desc(), F.col("filiere_agregee")).limit(k)

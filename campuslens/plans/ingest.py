@@ -18,7 +18,7 @@ from campuslens.operators import staging as st
 from campuslens.operators.resolve import nearest_campaigns
 from campuslens.operators.validation import validate_admissions, validate_surveys
 from campuslens.session import new_run_dir
-from campuslens.sources import read_table
+from campuslens.sources import read_lines, read_table
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def stage_admission_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     failed checks of each line, at ``<out_dir>/outcome=quarantined``.
     """
     files, headers = _landing(spark, data_dir)
-    classified = st.classify_admission_lines(read_table(spark, data_dir, "admission_lines"),
+    classified = st.classify_admission_lines(read_lines(spark, data_dir, "admission_lines"),
                                              files, headers)
     out_dir = out_dir or new_run_dir(spark, "stage_admission_lines")
     written = _write(classified.withColumn(
@@ -81,7 +81,7 @@ def stage_survey_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     the write and saved beside the staging as ``report``.
     """
     files, headers = _landing(spark, data_dir)
-    typed = st.typed_survey_lines(read_table(spark, data_dir, "survey_lines"), files, headers)
+    typed = st.typed_survey_lines(read_lines(spark, data_dir, "survey_lines"), files, headers)
     obs = Observation("survey_staging")
     observed = typed.observe(obs, F.count(F.lit(1)).alias("distinct_lines"),
                              F.count_if(~F.col("in_horizon")).alias("dropped_by_horizon"))
@@ -97,13 +97,13 @@ def stage_survey_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 def staged_admissions(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
     """Staged admissions rows; ``dedupe=False`` keeps repeated deliveries (identical copies)."""
     files, headers = _landing(spark, data_dir)
-    return st.stage_admission_rows(read_table(spark, data_dir, "admission_lines"), files, headers,
+    return st.stage_admission_rows(read_lines(spark, data_dir, "admission_lines"), files, headers,
                                    dedupe)
 
 
 def staged_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     files, headers = _landing(spark, data_dir)
-    return st.stage_survey_rows(read_table(spark, data_dir, "survey_lines"), files, headers)
+    return st.stage_survey_rows(read_lines(spark, data_dir, "survey_lines"), files, headers)
 
 
 def validate_admission_lines(spark: SparkSession, data_dir: str,
@@ -145,7 +145,7 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, distinct lines and extra copies of repeated deliveries."""
     parts = []
     for source, table in (("admissions", "admission_lines"), ("surveys", "survey_lines")):
-        per_line = (read_table(spark, data_dir, table).groupBy("file_id", "line_no")
+        per_line = (read_lines(spark, data_dir, table).groupBy("file_id", "line_no")
                     .agg(F.count(F.lit(1)).alias("copies")))
         parts.append(per_line.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("distinct_lines"),
@@ -161,7 +161,7 @@ def late_landed_lines(spark: SparkSession, data_dir: str, delay_days: int = 30)
     day = 86400 * 1000000
     parts = []
     for source, table in (("admissions", "admission_lines"), ("surveys", "survey_lines")):
-        lines = st.distinct_lines(read_table(spark, data_dir, table).select(
+        lines = st.distinct_lines(read_lines(spark, data_dir, table).select(
             "file_id", "line_no", "landed_at"))
         gap = F.unix_micros("landed_at") - F.unix_micros("file_landed_at")
         parts.append(lines.join(files, "file_id").filter(gap > F.lit(delay_days * day)).select(
@@ -173,7 +173,7 @@ def late_landed_lines(spark: SparkSession, data_dir: str, delay_days: int = 30)
 def campaign_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged admissions lines whose own year differs from their file's campaign."""
     files, headers = _landing(spark, data_dir)
-    c = st.classify_admission_lines(read_table(spark, data_dir, "admission_lines"), files, headers,
+    c = st.classify_admission_lines(read_lines(spark, data_dir, "admission_lines"), files, headers,
                                     dedupe=False)
     y = plain_number(F.col("raw_annee"))
     integral = (y % 1 == 0) & (F.abs(y) < 9.0e18)
@@ -213,7 +213,7 @@ def classify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     Tracks are compared after stripping; NULL and missing tokens are left out.
     """
     t = strip(F.col("filiere_agregee"))
-    tracks = (read_table(spark, data_dir, "admission_lines")
+    tracks = (read_lines(spark, data_dir, "admission_lines")
               .select(t.alias("filiere_agregee"))
               .filter(~is_missing(F.col("filiere_agregee")))
               .distinct())
@@ -223,7 +223,7 @@ def classify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_survey_disciplines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field code of every distinct survey discipline ('Non renseigne' when missing)."""
-    raw = read_table(spark, data_dir, "survey_lines").select("discipline")
+    raw = read_lines(spark, data_dir, "survey_lines").select("discipline")
     d = F.when(is_missing(F.col("discipline")), F.lit("Non renseigne")).otherwise(F.col("discipline"))
     return (raw.select(d.alias("discipline")).distinct()
             .select("discipline", discipline_field(F.col("discipline")).alias("field_code")))
@@ -260,7 +260,7 @@ def detect_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, cols in (("admission_lines", ADMISSION_TEXT_COLUMNS),
                         ("survey_lines", SURVEY_TEXT_COLUMNS)):
         text = F.concat_ws("\u0001", *[F.col(c) for c in cols])
-        lines = read_table(spark, data_dir, table).select("file_id", text.alias("t"))
+        lines = read_lines(spark, data_dir, table).select("file_id", text.alias("t"))
         parts.append(lines.select(
             "file_id",
             F.col("t").rlike("[^\\x00-\\xFF]").alias("wide"),

@@ -28,7 +28,7 @@ from campuslens.plans.resolution import (
     survey_source_order,
 )
 from campuslens.session import new_run_dir
-from campuslens.sources import WAREHOUSE_TABLES, read_table
+from campuslens.sources import WAREHOUSE_TABLES, read_lines, read_table
 from campuslens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -119,7 +119,7 @@ def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Wa
     headers = read_table(spark, data_dir, "file_headers")
     campaigns = warehouse.read(spark, "campaigns").select(
         "id_campagne", F.col("annee").alias("campaign_year"))
-    classified = (st.classify_admission_lines(read_table(spark, data_dir, "admission_lines"),
+    classified = (st.classify_admission_lines(read_lines(spark, data_dir, "admission_lines"),
                                               files, headers, dedupe=False)
                   .filter(F.col("campaign_year").isin(*years))
                   .join(F.broadcast(campaigns), "campaign_year"))
@@ -194,7 +194,7 @@ def run_survey_load(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     """Load master then licence survey lines from 2010 into ``warehouse``; write the new state."""
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
-    staged = (st.stage_survey_rows(read_table(spark, data_dir, "survey_lines"), files, headers)
+    staged = (st.stage_survey_rows(read_lines(spark, data_dir, "survey_lines"), files, headers)
               .join(files.select("file_id", "kind", "path"), "file_id")
               .withColumn("ord", survey_source_order()))
     staged_path = _write(staged, f"{out_dir}/staged_lines")
@@ -308,7 +308,7 @@ def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
 def _all_staged_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
-    return (st.stage_admission_rows(read_table(spark, data_dir, "admission_lines"), files, headers,
+    return (st.stage_admission_rows(read_lines(spark, data_dir, "admission_lines"), files, headers,
                                     dedupe=False)
             .join(files.select("file_id", "path"), "file_id")
             .withColumn("ord", admission_source_order()))

@@ -1,11 +1,11 @@
 """Profiling of landed files: shapes and types, missing values, numeric summaries,
 header audits, rename hints, join-key candidates and previews.
 
-Per-file column statistics are computed as one wide aggregation per line table
-(grouped by file, with a few aggregates per bound column), so the lines are
-scanned once and never exploded; only the small aggregated result is reshaped
-into one row per (file, column).  Only the numeric summary unpivots values, for
-its exact quartiles, and only for the columns typed as numbers.
+Per-file column statistics unpivot each line into (column, value) cells inside
+the task and aggregate them per (file, column) at once, so the partial
+aggregation folds the cells before anything is shuffled, and each statistic is
+a single expression.  The numeric summary unpivots only the columns typed as
+numbers.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from campuslens.functions.text import INTEGER_RE, is_missing, null_if_missing, plain_number, strip
 from campuslens.operators.quantiles import exact_quantiles
 from campuslens.session import new_run_dir
-from campuslens.sources import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMNS, read_table
+from campuslens.sources import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMNS, read_lines, read_table
 
 LINE_TABLES = (("admission_lines", ADMISSION_TEXT_COLUMNS), ("survey_lines", SURVEY_TEXT_COLUMNS))
 
@@ -43,33 +43,39 @@ def _distinct_lines(spark: SparkSession, data_dir: str, table: str,
     if lines is not None:
         return lines[table]
     files = read_table(spark, data_dir, "landed_files").select("file_id")
-    return read_table(spark, data_dir, table).distinct().join(files, "file_id", "left_semi")
+    return read_lines(spark, data_dir, table).distinct().join(files, "file_id", "left_semi")
 
 
-def _long(wide: DataFrame, columns: Sequence[str], stats: Sequence[str]) -> DataFrame:
-    """Reshape per-file aggregates ``<stat>__<column>`` into one row per (file_id, column)."""
-    cells = [F.struct(F.lit(c).alias("column_name"),
-                      *[F.col(f"{s}__{c}").alias(s) for s in stats]) for c in columns]
-    return wide.select("file_id", "n_rows", F.explode(F.array(*cells)).alias("x")).select(
-        "file_id", "x.column_name", "n_rows", *[f"x.{s}" for s in stats])
+def _cells(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (line, bound column): file_id, line_no, column_name, value.
+
+    The unpivot happens inside each task and is folded by the partial
+    aggregation that follows, so only per-(file, column) partial results are
+    shuffled; each statistic is then one expression instead of one per column.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                      for c in columns])
+    return lines.select("file_id", "line_no", F.explode(cells).alias("x")).select(
+        "file_id", "line_no", "x.column_name", "x.value")
+
+
+def _all_cells(spark: SparkSession, data_dir: str,
+               lines_by_table: dict[str, DataFrame] | None) -> DataFrame:
+    parts = [_cells(_distinct_lines(spark, data_dir, table, lines_by_table), cols)
+             for table, cols in LINE_TABLES]
+    return parts[0].unionByName(parts[1])
 
 
 def _type_stats(spark: SparkSession, data_dir: str,
                 lines_by_table: dict[str, DataFrame] | None = None) -> DataFrame:
-    parts = []
-    for table, cols in LINE_TABLES:
-        lines = _distinct_lines(spark, data_dir, table, lines_by_table)
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        for c in cols:
-            v = null_if_missing(F.col(c))
-            t = strip(v)
-            integral = t.rlike(INTEGER_RE) & t.try_cast("bigint").isNotNull()
-            aggs += [F.count(v).alias(f"present__{c}"),
-                     F.count_if(F.coalesce(integral, F.lit(False))).alias(f"integer__{c}"),
-                     F.count(plain_number(v)).alias(f"number__{c}")]
-        parts.append(_long(lines.groupBy("file_id").agg(*aggs), cols,
-                           ("present", "integer", "number")))
-    return parts[0].unionByName(parts[1])
+    v = null_if_missing(F.col("value"))
+    t = strip(v)
+    integral = t.rlike(INTEGER_RE) & t.try_cast("bigint").isNotNull()
+    return _all_cells(spark, data_dir, lines_by_table).groupBy("file_id", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(v).alias("present"),
+        F.count_if(F.coalesce(integral, F.lit(False))).alias("integer"),
+        F.count(plain_number(v)).alias("number"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str,
@@ -96,16 +102,11 @@ def _half_even_pct(n_missing: F.Column, n_rows: F.Column) -> F.Column:
 def missing_value_profile(spark: SparkSession, data_dir: str,
                           lines_by_table: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per landed file and bound column: missing count and share, and the first present value."""
-    parts = []
-    for table, cols in LINE_TABLES:
-        lines = _distinct_lines(spark, data_dir, table, lines_by_table)
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        for c in cols:
-            miss = is_missing(F.col(c))
-            aggs += [F.count_if(miss).alias(f"n_missing__{c}"),
-                     F.min_by(F.col(c), F.when(~miss, F.col("line_no"))).alias(f"first__{c}")]
-        parts.append(_long(lines.groupBy("file_id").agg(*aggs), cols, ("n_missing", "first")))
-    s = parts[0].unionByName(parts[1])
+    miss = is_missing(F.col("value"))
+    s = _all_cells(spark, data_dir, lines_by_table).groupBy("file_id", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(miss).alias("n_missing"),
+        F.min_by(F.col("value"), F.when(~miss, F.col("line_no"))).alias("first"))
     return s.select("file_id", "column_name", "n_missing",
                     _half_even_pct(F.col("n_missing"), F.col("n_rows")).alias("pct_missing"),
                     F.coalesce(F.col("first"), F.lit("N/A")).alias("first_example"))

@@ -4,7 +4,9 @@ from campuslens.sources.tables import (
     ADMISSION_TEXT_COLUMNS,
     SURVEY_TEXT_COLUMNS,
     WAREHOUSE_TABLES,
+    read_lines,
     read_table,
 )
 
-__all__ = ["ADMISSION_TEXT_COLUMNS", "SURVEY_TEXT_COLUMNS", "WAREHOUSE_TABLES", "read_table"]
+__all__ = ["ADMISSION_TEXT_COLUMNS", "SURVEY_TEXT_COLUMNS", "WAREHOUSE_TABLES", "read_lines",
+           "read_table"]

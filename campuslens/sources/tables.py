@@ -37,3 +37,20 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily read table ``name`` stored below ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a landed-lines table, spread over the cluster when its files split poorly.
+
+    A landing of many files gives many scan splits and is read as is.  A table
+    stored as a few large row groups gives fewer splits than the cluster has
+    cores, and every step before the first shuffle would run in those few tasks;
+    it is then hash-partitioned on the line key (file_id, line_no).  That
+    partitioning also serves the removal of repeated deliveries, which groups on
+    a superset of the key, so no further exchange is planned for it.
+    """
+    df = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, "file_id", "line_no")
+    return df
