@@ -49,3 +49,23 @@ def test_table_volumes_reports_unreadable_tables_as_null(spark, tmp_path, sf001)
     spark.read.parquet(f"{sf001}/campaigns.parquet").write.parquet(str(part / "campaigns.parquet"))
     rows = {r.table_name: r.row_count for r in L.table_volumes(spark, str(part)).collect()}
     assert rows["campaigns"] == 3 and rows["institutions"] is None and len(rows) == 6
+
+
+def test_jobs_with_reference_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        for job in (L.integrity_audit, L.table_volumes, L.reset_warehouse,
+                    L.cascade_delete_institutions, L.extract_institutions, L.extract_programmes):
+            assert_same_rows(job(spark, d), reference_sql(job.__name__), d)
+
+
+def test_cascade_delete_removes_dependents(spark, sf001):
+    inst = spark.read.parquet(f"{sf001}/institutions.parquet")
+    codes = [r.uai for r in inst.orderBy("id_etab").limit(3).collect()]
+    rows = {r.table_name: (r.deleted, r.remaining)
+            for r in L.cascade_delete_institutions(spark, sf001, codes).collect()}
+    progs = spark.read.parquet(f"{sf001}/programmes.parquet")
+    gone = progs.join(inst.filter(F.col("uai").isin(codes)), "id_etab", "left_semi")
+    assert rows["institutions"][0] == 3
+    assert rows["programmes"][0] == gone.count()
+    facts = spark.read.parquet(f"{sf001}/admission_stats.parquet")
+    assert rows["admission_stats"][0] == facts.join(gone, "id_form", "left_semi").count()
