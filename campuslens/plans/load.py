@@ -291,14 +291,20 @@ def _survey_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- full run
 
 
-def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
-                        years=DEFAULT_YEARS, out_dir: str | None = None) -> DataFrame:
-    """Reset or keep the warehouse, load admissions of ``years``, then surveys; report volumes."""
+def run_full_load(spark: SparkSession, data_dir: str, reset: bool = False, years=DEFAULT_YEARS,
+                  out_dir: str | None = None) -> Warehouse:
+    """Reset or keep the warehouse, load admissions of ``years``, then surveys; the new state."""
     out_dir = out_dir or new_run_dir(spark, "load_warehouse_full")
     warehouse = reset_tables(spark, data_dir, f"{out_dir}/reset") if reset else Warehouse.at(data_dir)
     warehouse = run_admissions_load(spark, data_dir, list(years), warehouse,
                                     f"{out_dir}/admissions").warehouse
-    warehouse = run_survey_load(spark, data_dir, warehouse, f"{out_dir}/surveys")
+    return run_survey_load(spark, data_dir, warehouse, f"{out_dir}/surveys")
+
+
+def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
+                        years=DEFAULT_YEARS, out_dir: str | None = None) -> DataFrame:
+    """Run the whole load and report the volumes of the resulting warehouse tables."""
+    warehouse = run_full_load(spark, data_dir, reset, years, out_dir)
     return wh.table_volumes(spark, {t: warehouse.read(spark, t) for t in WAREHOUSE_TABLES})
 
 

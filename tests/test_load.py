@@ -69,3 +69,17 @@ def test_cascade_delete_removes_dependents(spark, sf001):
     assert rows["programmes"][0] == gone.count()
     facts = spark.read.parquet(f"{sf001}/admission_stats.parquet")
     assert rows["admission_stats"][0] == facts.join(gone, "id_form", "left_semi").count()
+
+
+def test_a_full_load_from_empty_tables_breaks_no_constraint(spark, sf001, tmp_path):
+    from campuslens.operators.integrity import audit
+    from campuslens.sources import WAREHOUSE_TABLES
+
+    w = L.run_full_load(spark, sf001, reset=True, out_dir=str(tmp_path / "full"))
+    tables = {t: w.read(spark, t) for t in WAREHOUSE_TABLES}
+    bad = [tuple(r) for r in audit(tables).filter("violations > 0").collect()]
+    assert bad == []
+    assert tables["admission_stats"].count() > 0 and tables["outcome_stats"].count() > 0
+    campaigns = {r.annee for r in tables["campaigns"].join(tables["admission_stats"], "id_campagne")
+                 .select("annee").distinct().collect()}
+    assert campaigns == {2021, 2022, 2023}
