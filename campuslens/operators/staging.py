@@ -41,6 +41,22 @@ STAGED_SURVEY_COLUMNS = ("file_id", "line_no", "niveau", "annee", "nom_etab", "d
 
 HORIZON = "18 mois"
 
+# Largest per-file metadata table joined to lines by broadcast; beyond it the join
+# shuffles both sides on file_id.
+MAX_BROADCAST_FILES = 500_000
+
+
+def file_side(files: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """``files`` (per-file attributes) prepared as the small side of a join with lines.
+
+    Without a hint, adaptive execution may measure a shuffled lines table as
+    small and broadcast it instead, running the whole line-level work in the
+    few tasks of the files side.  The files side is broadcast when the manifest
+    has at most ``MAX_BROADCAST_FILES`` rows, and joined by shuffle hash beyond.
+    """
+    n = landed_files.limit(MAX_BROADCAST_FILES + 1).count()
+    return F.broadcast(files) if n <= MAX_BROADCAST_FILES else files.hint("shuffle_hash")
+
 
 def header_widths(file_headers: DataFrame) -> DataFrame:
     """Number of header fields per file: (file_id, width)."""
@@ -76,9 +92,9 @@ def classify_admission_lines(lines: DataFrame, landed_files: DataFrame,
     and/or ``too_many_fields``.  ``dedupe=False`` is for input already free of
     repeated deliveries, such as a de-duplicated stream.
     """
-    files = (files_with_width(landed_files, file_headers)
-             .filter(F.col("kind") == "admissions")
-             .select("file_id", "campaign_year", "width"))
+    files = file_side(files_with_width(landed_files, file_headers)
+                      .filter(F.col("kind") == "admissions")
+                      .select("file_id", "campaign_year", "width"), landed_files)
     used = lines.select("file_id", "line_no", "landed_at", "n_fields", "annee", "uai",
                         *ADMISSION_TEXT_FIELDS, *ADMISSION_MEASURES)
     rows = _nullify(distinct_lines(used) if dedupe else used,
@@ -136,7 +152,7 @@ def in_horizon(situation: Column) -> Column:
 def typed_survey_lines(lines: DataFrame, landed_files: DataFrame,
                        file_headers: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct lines of readable survey files, typed, with an ``in_horizon`` flag."""
-    files = survey_files(landed_files, file_headers)
+    files = file_side(survey_files(landed_files, file_headers), landed_files)
     used = lines.select("file_id", "line_no", "landed_at", "annee", "nom_etab", "discipline",
                         "situation", *SURVEY_MEASURES)
     rows = _nullify(distinct_lines(used) if dedupe else used,

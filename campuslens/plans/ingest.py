@@ -164,7 +164,8 @@ def late_landed_lines(spark: SparkSession, data_dir: str, delay_days: int = 30)
         lines = st.distinct_lines(read_lines(spark, data_dir, table).select(
             "file_id", "line_no", "landed_at"))
         gap = F.unix_micros("landed_at") - F.unix_micros("file_landed_at")
-        parts.append(lines.join(files, "file_id").filter(gap > F.lit(delay_days * day)).select(
+        parts.append(lines.join(st.file_side(files, files), "file_id")
+                     .filter(gap > F.lit(delay_days * day)).select(
             F.lit(source).alias("source"), "file_id", "line_no", "file_landed_at", "landed_at",
             F.call_function("div", gap, F.lit(day)).cast("int").alias("days_late")))
     return parts[0].unionByName(parts[1])
@@ -192,7 +193,8 @@ def admission_source_order() -> F.Column:
 
 def _staged_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "landed_files").select("file_id", "path")
-    return staged_admissions(spark, data_dir, dedupe=False).join(files, "file_id").withColumn(
+    return staged_admissions(spark, data_dir, dedupe=False).join(
+        st.file_side(files, files), "file_id").withColumn(
         "ord", admission_source_order())
 
 

@@ -126,7 +126,7 @@ def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Wa
     quarantine_path = _write(st.quarantined_admissions(classified).distinct(),
                              f"{out_dir}/quarantine")
     staged = (classified.filter(F.size("failed") == 0)
-              .join(files.select("file_id", "path"), "file_id")
+              .join(st.file_side(files.select("file_id", "path"), files), "file_id")
               .withColumn("ord", admission_source_order()))
     checked = validate_admissions(staged)
     checked_path = _write(checked.select(*st.STAGED_ADMISSION_COLUMNS, "path", "ord", "id_campagne",
@@ -195,7 +195,7 @@ def run_survey_load(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     staged = (st.stage_survey_rows(read_lines(spark, data_dir, "survey_lines"), files, headers)
-              .join(files.select("file_id", "kind", "path"), "file_id")
+              .join(st.file_side(files.select("file_id", "kind", "path"), files), "file_id")
               .withColumn("ord", survey_source_order()))
     staged_path = _write(staged, f"{out_dir}/staged_lines")
     staged = spark.read.parquet(staged_path)
@@ -316,7 +316,7 @@ def _all_staged_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = read_table(spark, data_dir, "file_headers")
     return (st.stage_admission_rows(read_lines(spark, data_dir, "admission_lines"), files, headers,
                                     dedupe=False)
-            .join(files.select("file_id", "path"), "file_id")
+            .join(st.file_side(files.select("file_id", "path"), files), "file_id")
             .withColumn("ord", admission_source_order()))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import discipline_field
+from campuslens.operators.staging import file_side
 from campuslens.operators.resolve import absorb_new_names, linked_components, match_institutions
 from campuslens.plans.ingest import staged_surveys
 from campuslens.session import new_run_dir
@@ -30,7 +31,7 @@ def survey_source_order() -> F.Column:
 def ordered_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged survey rows with their source order ``ord``."""
     files = read_table(spark, data_dir, "landed_files").select("file_id", "kind", "path")
-    return staged_surveys(spark, data_dir).join(files, "file_id").withColumn(
+    return staged_surveys(spark, data_dir).join(file_side(files, files), "file_id").withColumn(
         "ord", survey_source_order())
 
 
