@@ -1,31 +1,44 @@
 """Where jobs write their intermediate and output tables.
 
 Every job that writes does so below the shared folder named by the session's
-``spark.checkpoint.dir`` (set by the cluster).  Only when it is unset, as in a
-local test session, a private folder is created and registered.  Each run writes
-to a fresh sub-folder, so a rerun never reads and overwrites the same path.
+``spark.checkpoint.dir`` (set by the cluster).  A local session, whose executors
+share the driver's disk, may leave it unset and gets a private folder.  Each run
+writes to a fresh sub-folder, so a rerun never reads and overwrites the same path.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and written tables.
+
+    Raises ``RuntimeError`` when the session runs on a cluster and names none:
+    a local folder there would be a different one on every machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all "
+                               "executors share: this job writes intermediate tables there")
         root = tempfile.mkdtemp(prefix="campuslens-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, below the shared root."""
     return f"{shared_root(spark)}/campuslens/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table at the new folder ``path`` and read back, which cuts its lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
