@@ -79,8 +79,8 @@ def label_model(patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     """The probability that texts of each (votes, label) pattern are toxic.
 
     ``labels`` holds 1, -1 or 0 for toxic, clean or not labelled.  Expectation
-    maximisation over each voter's chance of each vote given the truth; a voter
-    counts the less, the more it correlates with others within a class.
+    maximisation over each voter's chance of each vote (abstaining included) given the
+    truth; a voter counts the less, the more it correlates with others in a class.
     """
     majority = np.sign(patterns.sum(axis=1))
     sure = np.where(labels != 0, labels, majority)
@@ -94,8 +94,10 @@ def label_model(patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
             for value in (1, 0, -1):
                 chance = (weight @ (patterns == value) + 1) / (weight.sum() + 3)
                 evidence += sign * (patterns == value) * np.log(chance)
-            centred = patterns - weight @ patterns / max(weight.sum(), 1e-9)
-            spread = (centred * weight[:, None]).T @ centred
+            # Doubtful patterns would make voters look alike that only agree on the truth.
+            own = counts * (belief > 0.5)
+            centred = patterns - own @ patterns / max(own.sum(), 1e-9)
+            spread = (centred * own[:, None]).T @ centred
             scale = np.sqrt(np.outer(np.diag(spread), np.diag(spread)))
             overlap += np.divide(spread, scale, out=np.zeros_like(spread), where=scale > 1e-9) / 2
         np.fill_diagonal(overlap, 0)

@@ -29,7 +29,7 @@ _INSULTS = frozenset(_THEME)
 _ADDRESS = frozenset((b"you", b"your", b"thou", b"tu", b"toi", b"vous", b"du", b"sie", b"usted", b"eres"))
 
 VOTERS = (*INSULTS, "attack", "any_insult", "two_insults", "two_different", "three_different", "dense",
-          "addressed", "one_marker", "two_markers", "four_markers")
+          "addressed", "one_marker", "two_markers", "four_markers", "nothing")
 
 
 def markers(words: list[bytes]) -> set[bytes]:
@@ -47,11 +47,12 @@ def votes(text: bytes | None, learned: frozenset[bytes]) -> list[int]:
     words = words_of(text)
     holds = lambda yes: TOXIC if yes else CLEAN
     found = len(learned & markers(words))
-    marked = [holds(found > 0), holds(found > 1), holds(found > 3)]
     different = _INSULTS.intersection(words)
     attack = TOXIC if text and ATTACK.search(text) else ABSTAIN
+    marked = [holds(found > 0), holds(found > 1), holds(found > 3)] if learned else [ABSTAIN] * 3
+    marked.append(ABSTAIN if found or different or attack else CLEAN)
     if not different:
-        return [ABSTAIN] * len(INSULTS) + [attack] + [CLEAN] * 5 + [ABSTAIN] + marked
+        return [ABSTAIN] * len(INSULTS) + [attack] + [ABSTAIN] * 6 + marked
     at = [i for i, word in enumerate(words) if word in _INSULTS]
     themes = {_THEME[word] for word in different}
     addressed = any(_ADDRESS.intersection(words[max(0, i - 3):i + 3]) for i in at)
