@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm.item_automaton import words_of
@@ -55,9 +55,9 @@ def toxic_markers(docs: DataFrame, truth: DataFrame) -> frozenset[bytes]:
 
     ``docs`` has (id, text), ``truth`` (id, label) with label 1 or -1.
     """
-    mixed = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    sample = truth.filter(F.col("label") != 0).withColumn("nth", F.row_number().over(mixed)).filter(
-        F.col("nth") <= SAMPLE_DOCUMENTS).select("id", (F.col("label") == 1).cast("int").alias("toxic"))
+    some = lambda label, toxic: truth.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(
+        SAMPLE_DOCUMENTS).select("id", F.lit(toxic).alias("toxic"))
+    sample = some(1, 1).unionByName(some(-1, 0))
     sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
     if not n1 or not n0:
