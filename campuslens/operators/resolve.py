@@ -19,34 +19,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.session import new_run_dir
+from campuslens.operators.components import connected_components
+from campuslens.session import new_run_dir, written
 
 PREFIX_CHARS = 25
 GRAM = 3
-MAX_CAMPAIGNS = 1000
 
 
 def nearest_campaigns(years: DataFrame, campaigns: DataFrame) -> DataFrame:
     """(annee, id_campagne, campaign_year): the nearest campaign of each year; ties go earlier.
 
-    Campaign years are unique and limited to 2018-2030 by the warehouse
-    constraints, so the campaign list is a handful of rows and is inlined into
-    the expression rather than joined.
+    The campaigns are gathered into one row, which is sent to all years.
+    Constraints limit them to one per year.
     """
-    rows = campaigns.select("id_campagne", "annee").distinct().orderBy("annee", "id_campagne")
-    rows = rows.limit(MAX_CAMPAIGNS + 1).collect()
-    if len(rows) > MAX_CAMPAIGNS:
-        raise ValueError("more campaigns than the warehouse constraints allow")
     y = F.col("annee").cast("int")
-    if not rows:
-        return years.select("annee", F.lit(None).cast("bigint").alias("id_campagne"),
-                            F.lit(None).cast("smallint").alias("campaign_year"))
-    cands = F.array(*[F.struct(F.abs(y - F.lit(int(r.annee))).alias("d"),
-                               F.lit(int(r.annee)).alias("a"),
-                               F.lit(int(r.id_campagne)).cast("bigint").alias("id")) for r in rows])
-    best = F.array_min(cands)
-    return years.select("annee", best.getField("id").alias("id_campagne"),
-                        best.getField("a").cast("smallint").alias("campaign_year"))
+    known = campaigns.select("annee", "id_campagne").distinct().agg(
+        F.collect_list(F.struct(F.col("annee").cast("int").alias("a"), F.col("id_campagne").alias("id"))).alias("_known"))
+    near = F.array_min(F.transform("_known", lambda c: F.struct(F.abs(y - c["a"]).alias("d"), c["a"], c["id"])))
+    return (years.select("annee").crossJoin(F.broadcast(known)).withColumn("_near", near)
+            .select("annee", F.col("_near.id").cast("bigint").alias("id_campagne"),
+                    F.col("_near.a").cast("smallint").alias("campaign_year")))
 
 
 def name_pattern(name: Column) -> Column:
@@ -62,11 +54,6 @@ def _grams(text: Column, n: Column | int) -> Column:
         F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substring(text, i, n)))
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _tagger(g: int):
     """A one-argument lambda tagging an n-gram with its length."""
     return lambda s: F.struct(F.lit(g).alias("g"), s.alias("gram"))
@@ -99,22 +86,23 @@ def containment_pairs(probes: DataFrame, texts: DataFrame) -> DataFrame:
     confirmed = (cands.join(nonempty.select("pid", "pattern"), "pid").join(texts, "tid")
                  .filter(F.col("text").contains(F.col("pattern"))).select("pid", "tid"))
     empty = probes.filter(F.col("plen") == 0).select("pid", F.lit(0).alias("_k"))
-    everything = (texts.select("tid", F.lit(0).alias("_k")).join(F.broadcast(empty.limit(1)), "_k")
-                  .select("pid", "tid"))
+    everything = texts.select("tid", F.lit(0).alias("_k")).join(empty, "_k").select("pid", "tid")
     return confirmed.unionByName(everything)
 
 
+def _patterns(names: DataFrame) -> DataFrame:
+    """Distinct patterns of a column of names as probes; names that begin alike share one."""
+    return names.select(name_pattern(F.col(names.columns[0])).alias("pid")).distinct().select(
+        "pid", F.col("pid").alias("pattern"))
+
+
 def match_institutions(names: DataFrame, institutions: DataFrame) -> DataFrame:
     """(survey_name, id_etab): smallest stored id whose name contains the name's pattern."""
-    distinct_noms = institutions.select(F.lower("nom").alias("text")).distinct()
-    pairs = containment_pairs(
-        names.select(F.col("survey_name").alias("pid"), name_pattern(F.col("survey_name"))
-                     .alias("pattern")),
-        distinct_noms.select(F.col("text").alias("tid"), "text"))
-    ids = institutions.select(F.lower("nom").alias("tid"), "id_etab")
-    best = pairs.join(ids, "tid").groupBy("pid").agg(F.min("id_etab").alias("id_etab"))
-    return (names.select("survey_name").join(best.withColumnRenamed("pid", "survey_name"),
-                                             "survey_name", "left"))
+    ids = institutions.groupBy(F.lower("nom").alias("tid")).agg(F.min("id_etab").alias("id_etab"))
+    pairs = containment_pairs(_patterns(names.select("survey_name")), ids.select("tid", F.col("tid").alias("text")))
+    best = pairs.join(ids, "tid").groupBy(F.col("pid").alias("pattern")).agg(F.min("id_etab").alias("id_etab"))
+    return (names.select("survey_name", name_pattern(F.col("survey_name")).alias("pattern"))
+            .join(best, "pattern", "left").select("survey_name", "id_etab"))
 
 
 def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
@@ -128,7 +116,7 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
     absorbed (or has none) is created.  Returns (survey_name, created, resolved_name).
     """
     run = new_run_dir(names.sparkSession, "absorb_new_names")
-    names = _materialize(names.select("survey_name", "ord"), f"{run}/names")
+    names = written(names.select("survey_name", "ord"), f"{run}/names")
     pairs = containment_pairs(
         names.select(F.col("survey_name").alias("pid"),
                      name_pattern(F.col("survey_name")).alias("pattern")),
@@ -139,7 +127,7 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
                      .withColumnRenamed("ord", "t_ord"), "tid")
                .filter(F.col("t_ord") < F.col("p_ord"))
                .select("pid", "tid", "t_ord"))
-    earlier = _materialize(earlier, f"{run}/candidates")
+    earlier = written(earlier, f"{run}/candidates")
     status = names.select("survey_name", F.lit(None).cast("boolean").alias("created"))
     for n in range(max_rounds):
         cand = (earlier.join(status.select(F.col("survey_name").alias("tid"),
@@ -153,9 +141,11 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
                    F.when(F.coalesce(F.col("any_created"), F.lit(False)), F.lit(False))
                    .when(~F.coalesce(F.col("any_open"), F.lit(False)), F.lit(True)))
                    .alias("created")))
-        status = _materialize(nxt, f"{run}/round={n}")
+        status = written(nxt, f"{run}/round={n}")
         if status.filter(F.col("created").isNull()).limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"names were not decided in {max_rounds} rounds")
     absorbed_by = (earlier.join(status.filter(F.col("created"))
                                 .select(F.col("survey_name").alias("tid")), "tid")
                    .groupBy("pid").agg(F.min_by("tid", "t_ord").alias("absorber")))
@@ -165,32 +155,21 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
                     .alias("resolved_name")))
 
 
-def linked_components(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def linked_components(names: DataFrame) -> DataFrame:
     """Connected components of names linked by prefix containment in either direction.
 
     Returns (name, cluster, cluster_size) with cluster the smallest name of the
-    component in code-point order.  Labels are propagated along the links until
-    no label changes; every round is checkpointed.
+    component in code-point order.  Names with one pattern all contain it, so each
+    text is linked to the smallest name of every pattern it contains: the links
+    grow with the matches of distinct patterns, not with pairs of names.
     """
     run = new_run_dir(names.sparkSession, "linked_components")
-    names = _materialize(names.select("name").distinct(), f"{run}/names")
-    pairs = containment_pairs(
-        names.select(F.col("name").alias("pid"), name_pattern(F.col("name")).alias("pattern")),
-        names.select(F.col("name").alias("tid"), F.lower("name").alias("text")))
-    edges = pairs.filter(F.col("pid") != F.col("tid")).select(
-        F.col("pid").alias("a"), F.col("tid").alias("b"))
-    edges = _materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                         .distinct(), f"{run}/edges")
-    label = names.select("name", F.col("name").alias("cluster"))
-    for n in range(max_rounds):
-        via = (edges.join(label.select(F.col("name").alias("b"), F.col("cluster").alias("lb")), "b")
-               .groupBy("a").agg(F.min("lb").alias("lb")))
-        nxt = (label.join(via.withColumnRenamed("a", "name"), "name", "left")
-               .select("name", F.least("cluster", F.coalesce("lb", "cluster")).alias("cluster"),
-                       (F.col("lb") < F.col("cluster")).alias("changed")))
-        nxt = _materialize(nxt, f"{run}/round={n}")
-        label = nxt.select("name", "cluster")
-        if nxt.filter(F.col("changed")).limit(1).count() == 0:
-            break
+    names = written(names.select("name").distinct(), f"{run}/names")
+    pairs = containment_pairs(_patterns(names), names.select(F.col("name").alias("tid"),
+                                                            F.lower("name").alias("text")))
+    holders = names.groupBy(name_pattern(F.col("name")).alias("pid")).agg(F.min("name").alias("b"))
+    found = connected_components(pairs.join(holders, "pid").select(F.col("tid").alias("a"), "b"))
+    label = names.join(found, names["name"] == found["node"], "left").select(
+        "name", F.coalesce("component", "name").alias("cluster"))
     sizes = label.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return label.join(sizes, "cluster").select("name", "cluster", "cluster_size")

@@ -69,8 +69,8 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quartiles(rows, ["domaine"], "salaire_median")
 
 
-def approx_top_tracks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent aggregated tracks of landed lines, repeated deliveries included.
+def approx_top_tracks(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Aggregated tracks on more than ``min_share`` of the landed lines, repeated deliveries included.
 
     Counts are partial-aggregated per task before the shuffle, so a hot track
     costs one row per task; the distinct tracks are few, so the counts are exact,
@@ -80,7 +80,9 @@ def approx_top_tracks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     counts = (read_lines(spark, data_dir, "admission_lines").select(t.alias("filiere_agregee"))
               .filter(F.col("filiere_agregee").isNotNull() & (F.col("filiere_agregee") != ""))
               .groupBy("filiere_agregee").agg(F.count(F.lit(1)).alias("approx_count")))
-    return counts.orderBy(F.col("approx_count").desc(), F.col("filiere_agregee")).limit(k)
+    total = counts.agg(F.sum("approx_count").alias("_total"))  # one row
+    return counts.crossJoin(F.broadcast(total)).filter(
+        F.col("approx_count") > min_share * F.col("_total")).drop("_total")
 
 
 def approx_admissions_kpis(spark: SparkSession, data_dir: str, annee: int = 2023) -> DataFrame:

@@ -16,6 +16,7 @@ from campuslens.functions.rules import discipline_field, track_field, track_leve
 from campuslens.functions.text import is_missing, plain_number, strip
 from campuslens.operators import staging as st
 from campuslens.operators.resolve import nearest_campaigns
+from campuslens.sources.raw_exports import file_encoding
 from campuslens.operators.validation import validate_admissions, validate_surveys
 from campuslens.session import new_run_dir
 from campuslens.sources import read_lines, read_table
@@ -67,7 +68,7 @@ def stage_admission_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     files, headers = _landing(spark, data_dir)
     classified = st.classify_admission_lines(read_lines(spark, data_dir, "admission_lines"),
                                              files, headers)
-    out_dir = out_dir or new_run_dir(spark, "stage_admission_lines")
+    out_dir = new_run_dir(spark, "stage_admission_lines", out_dir)
     written = _write(classified.withColumn(
         "outcome", F.when(F.size("failed") == 0, "staged").otherwise("quarantined")),
         out_dir, partition_by="outcome")
@@ -85,7 +86,7 @@ def stage_survey_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     obs = Observation("survey_staging")
     observed = typed.observe(obs, F.count(F.lit(1)).alias("distinct_lines"),
                              F.count_if(~F.col("in_horizon")).alias("dropped_by_horizon"))
-    out_dir = out_dir or new_run_dir(spark, "stage_survey_lines")
+    out_dir = new_run_dir(spark, "stage_survey_lines", out_dir)
     staged = _write(observed.filter(F.col("in_horizon")).select(*st.STAGED_SURVEY_COLUMNS),
                     f"{out_dir}/staged")
     metrics = obs.get
@@ -115,7 +116,7 @@ def validate_admission_lines(spark: SparkSession, data_dir: str,
     """
     checked = validate_admissions(staged_admissions(spark, data_dir, dedupe=False)).select(
         "file_id", "line_no", "accepted", "rules").distinct()
-    out_dir = out_dir or new_run_dir(spark, "validate_admission_lines")
+    out_dir = new_run_dir(spark, "validate_admission_lines", out_dir)
     written = _write(checked, f"{out_dir}/checked")
     written.filter(~F.col("accepted")).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return written
@@ -249,46 +250,6 @@ def survey_campaign_mapping_counts(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def detect_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose per landed file whether it decodes as UTF-8 or falls back to Latin-1.
-
-    The landed text is already decoded.  A declared encoding is trusted when it
-    agrees with the text; otherwise the text decides: a character beyond U+00FF
-    cannot come from Latin-1 bytes, and text whose Latin-1 bytes are not valid
-    UTF-8 (such as a lone 'é') needs the Latin-1 fallback.
-    """
-    from campuslens.sources.tables import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMNS
-
-    parts = []
-    for table, cols in (("admission_lines", ADMISSION_TEXT_COLUMNS),
-                        ("survey_lines", SURVEY_TEXT_COLUMNS)):
-        text = F.concat_ws("\u0001", *[F.col(c) for c in cols])
-        lines = read_lines(spark, data_dir, table).select("file_id", text.alias("t"))
-        parts.append(lines.select(
-            "file_id",
-            F.col("t").rlike("[^\\x00-\\xFF]").alias("wide"),
-            F.col("t").rlike("[\\x80-\\xFF]").alias("high"),
-            F.when(~F.col("t").rlike("[^\\x00-\\xFF]"),
-                   F.is_valid_utf8(F.encode("t", "ISO-8859-1").cast("string"))).alias("utf8_bytes"),
-            F.col("t").contains("�").alias("replacement")))
-    ev = parts[0].unionByName(parts[1]).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("wide").alias("wide_lines"),
-        F.count_if("high").alias("latin1_range_lines"),
-        F.bool_and("utf8_bytes").alias("latin1_bytes_are_utf8"),
-        F.count_if("replacement").alias("replacement_lines"))
-    files = read_table(spark, data_dir, "landed_files").select("file_id", "path", "declared_encoding")
-    j = files.join(ev, "file_id", "left").fillna(0, subset=["lines", "wide_lines",
-                                                             "latin1_range_lines",
-                                                             "replacement_lines"])
-    declared = F.col("declared_encoding")
-    by_text = (F.when(F.col("wide_lines") > 0, "utf-8")
-               .when(F.coalesce(F.col("latin1_bytes_are_utf8"), F.lit(True)), "utf-8")
-               .otherwise("latin-1"))
-    chosen = (F.when(declared.isin("utf-8", "utf-8-bom"), "utf-8")
-              .when((declared == "latin-1") & (F.col("wide_lines") == 0), "latin-1")
-              .otherwise(by_text))
-    return j.select("file_id", "path", "declared_encoding", "lines", "wide_lines",
-                    "latin1_range_lines", "replacement_lines", chosen.alias("encoding"),
-                    (declared.isNotNull() & (F.when(declared == "utf-8-bom", "utf-8")
-                                             .otherwise(declared) != by_text))
-                    .alias("declared_differs_from_text"))
+    """'utf-8' for each downloaded file that is valid UTF-8 as a whole, else 'latin-1'."""
+    return read_table(spark, data_dir, "raw_exports").select(
+        "export_id", "path", file_encoding(F.col("content")).alias("encoding"))

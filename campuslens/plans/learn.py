@@ -80,7 +80,7 @@ def learn_field_classifier(spark: SparkSession, data_dir: str,
     scored = model.transform(data).select(
         "id_form", "id_domaine", F.col("prediction").cast("bigint").alias("predicted_field"),
         train.alias("_train"), holdout.alias("_holdout"))
-    out_dir = out_dir or new_run_dir(spark, "learn_field_classifier")
+    out_dir = new_run_dir(spark, "learn_field_classifier", out_dir)
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scored")
     scored = spark.read.parquet(f"{out_dir}/scored")
     acc = (scored.filter("_holdout").agg(

@@ -74,7 +74,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     same names for whoever uses the returned paths; running it twice gives the
     same tables.
     """
-    out_dir = out_dir or new_run_dir(spark, "reset_warehouse")
+    out_dir = new_run_dir(spark, "reset_warehouse", out_dir)
     w = reset_tables(spark, data_dir, out_dir)
     return wh.table_volumes(spark, {t: w.read(spark, t) for t in WAREHOUSE_TABLES})
 
@@ -180,7 +180,7 @@ def admission_facts_view(spark: SparkSession, warehouse: Warehouse, annee: int)
 def load_admissions(spark: SparkSession, data_dir: str, annee: int = 2023,
                     warehouse_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Load one campaign's admission lines; return that campaign's facts after the load."""
-    out_dir = out_dir or new_run_dir(spark, "load_admissions")
+    out_dir = new_run_dir(spark, "load_admissions", out_dir)
     stored = Warehouse.at(warehouse_dir or data_dir)
     result = run_admissions_load(spark, data_dir, [annee], stored, out_dir)
     return admission_facts_view(spark, result.warehouse, annee)
@@ -273,7 +273,7 @@ def outcome_facts_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def load_surveys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Load the graduate surveys; return every outcome fact after the load."""
-    out_dir = out_dir or new_run_dir(spark, "load_surveys")
+    out_dir = new_run_dir(spark, "load_surveys", out_dir)
     result = run_survey_load(spark, data_dir, Warehouse.at(warehouse_dir or data_dir), out_dir)
     return _survey_view(spark, result)
 
@@ -294,7 +294,7 @@ def _survey_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def run_full_load(spark: SparkSession, data_dir: str, reset: bool = False, years=DEFAULT_YEARS,
                   out_dir: str | None = None) -> Warehouse:
     """Reset or keep the warehouse, load admissions of ``years``, then surveys; the new state."""
-    out_dir = out_dir or new_run_dir(spark, "load_warehouse_full")
+    out_dir = new_run_dir(spark, "load_warehouse_full", out_dir)
     warehouse = reset_tables(spark, data_dir, f"{out_dir}/reset") if reset else Warehouse.at(data_dir)
     warehouse = run_admissions_load(spark, data_dir, list(years), warehouse,
                                     f"{out_dir}/admissions").warehouse
@@ -324,7 +324,7 @@ def extract_institutions(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stored institutions plus one per unseen code of the admissions lines; writes the table."""
     out = wh.extract_institutions(_all_staged_in_order(spark, data_dir),
                                   read_table(spark, data_dir, "institutions"))
-    out_dir = out_dir or new_run_dir(spark, "extract_institutions")
+    out_dir = new_run_dir(spark, "extract_institutions", out_dir)
     path = _write(out, f"{out_dir}/institutions")
     return spark.read.parquet(path).select("uai", "nom", "ville", "departement", "region",
                                            "academie", "type_etab", "is_new")
@@ -336,7 +336,7 @@ def extract_programmes(spark: SparkSession, data_dir: str, out_dir: str | None =
     institutions = wh.extract_institutions(lines, read_table(spark, data_dir, "institutions"))
     out = wh.extract_programmes(lines, institutions, read_table(spark, data_dir, "programmes"),
                                 read_table(spark, data_dir, "study_fields"))
-    out_dir = out_dir or new_run_dir(spark, "extract_programmes")
+    out_dir = new_run_dir(spark, "extract_programmes", out_dir)
     path = _write(out, f"{out_dir}/programmes")
     return spark.read.parquet(path).select("uai", "libelle", "niveau", "field_code", "is_new")
 
@@ -371,7 +371,7 @@ def cascade_delete_institutions(spark: SparkSession, data_dir: str, uais=(),
         "outcome_stats": read_table(spark, data_dir, "outcome_stats").join(gone_form, "id_form",
                                                                             "left_anti"),
     }
-    out_dir = out_dir or new_run_dir(spark, "cascade_delete_institutions")
+    out_dir = new_run_dir(spark, "cascade_delete_institutions", out_dir)
     parts = []
     for name, df in kept.items():
         path = _write(df, f"{out_dir}/{name}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.numeric import mean, round_fraction, rounded_delta, rounded_mean, scaled_sum
 from campuslens.plans.star import load_star
+from campuslens.sources import read_table
 
 
 def _answered(star, minimum: int) -> DataFrame:
@@ -172,3 +173,16 @@ def programme_selectivity_outcome_pairs(spark: SparkSession, data_dir: str) -> D
     return (adm.join(out, ["id_form", "id_campagne"]).join(s.campaign_years(), "id_campagne")
             .select("id_form", F.col("annee").cast("smallint"), "taux_acces", "nb_voeux",
                     "taux_emploi_18m", "salaire_median", "nb_repondants"))
+
+
+def programme_outcome_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each programme's employment rate and salary from its previous answered campaign."""
+    s = load_star(spark, data_dir)
+    rows = _answered(s, 5).join(F.broadcast(read_table(spark, data_dir, "campaigns")), "id_campagne").select(
+        "id_form", F.col("annee").cast("smallint").alias("annee"), "taux_emploi_18m", "salaire_median")
+    before = Window.partitionBy("id_form").orderBy("annee")
+    previous = lambda c: F.lag(c).over(before)
+    return rows.withColumns({
+        "prev_annee": previous("annee"),
+        "delta_taux": (F.col("taux_emploi_18m") - previous("taux_emploi_18m")).cast("decimal(6,2)"),
+        "delta_salaire": F.col("salaire_median").cast("long") - previous("salaire_median")})

@@ -246,7 +246,7 @@ def profile_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None
     The distinct lines of each table are written once and every profile reads
     them from there; the numeric summary reuses the written column types.
     """
-    out_dir = out_dir or new_run_dir(spark, "profile_landed_files")
+    out_dir = new_run_dir(spark, "profile_landed_files", out_dir)
     lines = {}
     for table, _ in LINE_TABLES:
         path = f"{out_dir}/distinct_{table}"

@@ -16,7 +16,7 @@ from campuslens.functions.rules import discipline_field
 from campuslens.operators.staging import file_side
 from campuslens.operators.resolve import absorb_new_names, linked_components, match_institutions
 from campuslens.plans.ingest import staged_surveys
-from campuslens.session import new_run_dir
+from campuslens.session import new_run_dir, written
 from campuslens.sources import read_table
 
 MIN_SURVEY_YEAR = 2010
@@ -47,8 +47,10 @@ def staged_once(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
 
 
 def match_names(staged: DataFrame, institutions: DataFrame) -> DataFrame:
+    """The match of every distinct staged name, written once: resolution reads it several times."""
     names = staged.select(F.col("nom_etab").alias("survey_name")).distinct()
-    return match_institutions(names, institutions)
+    return written(match_institutions(names, institutions),
+                   f"{new_run_dir(staged.sparkSession, 'match_names')}/matches")
 
 
 def match_survey_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def created_institutions(decisions: DataFrame) -> DataFrame:
 def resolve_new_institutions(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Created or absorbed, for each unmatched survey name; writes the created institutions."""
-    out_dir = out_dir or new_run_dir(spark, "resolve_new_institutions")
+    out_dir = new_run_dir(spark, "resolve_new_institutions", out_dir)
     staged = staged_once(spark, data_dir, out_dir)
     matches = match_names(staged, read_table(spark, data_dir, "institutions"))
     decisions = decide_new_names(staged, matches)
@@ -118,7 +120,7 @@ def survey_programmes(lines: DataFrame, programmes: DataFrame, study_fields: Dat
 def resolve_survey_programmes(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Find or create the programme of every survey line from 2010; writes the programmes."""
-    out_dir = out_dir or new_run_dir(spark, "resolve_survey_programmes")
+    out_dir = new_run_dir(spark, "resolve_survey_programmes", out_dir)
     staged = staged_once(spark, data_dir, out_dir)
     lines = line_institutions(staged, read_table(spark, data_dir, "institutions")).filter(
         F.col("annee") >= MIN_SURVEY_YEAR)

@@ -33,9 +33,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, below the shared root."""
-    return f"{shared_root(spark)}/campuslens/{job}/{uuid.uuid4().hex}"
+def new_run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """A folder no earlier run has used, below ``root`` or else the shared root.
+
+    A rerun into the same ``root`` thus never meets or removes what an earlier run,
+    finished or stopped halfway, has left there.
+    """
+    return f"{root.rstrip('/') if root else f'{shared_root(spark)}/campuslens'}/{job}/{uuid.uuid4().hex}"
 
 
 def written(df: DataFrame, path: str) -> DataFrame:

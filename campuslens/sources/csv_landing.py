@@ -31,12 +31,11 @@ from campuslens.sources.tables import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMN
 # column lists of the landed tables.
 ADMISSION_POSITIONS = (0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 13, 15, 17, 18, 46, 76, 80, 86, 112)
 SURVEY_POSITIONS = (0, 2, 3, 6, 7, 8, 10, 11, 13, 16, 19, 20, 21, 22)
-MAX_FIELDS = 256
 _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "\u0000",
                 "emptyValue": ""}
 
 
-def _fields_schema(n: int = MAX_FIELDS) -> str:
+def _fields_schema(n: int) -> str:
     return ", ".join(f"f{i} string" for i in range(n))
 
 
@@ -89,19 +88,22 @@ def land_csv_files(spark: SparkSession, paths: Sequence[str], kind: str,
              .select(F.abs(F.xxhash64("path")).alias("file_id"), "path", F.lit(kind).alias("kind"),
                      F.lit(campaign_year).cast("smallint").alias("campaign_year"),
                      "declared_encoding", "landed_at"))
-    parsed = decoded.withColumn("f", F.from_csv(F.col("text"), _fields_schema(), _CSV_OPTIONS)) \
-        .withColumn("n_fields", _n_fields(F.col("text"))) \
+    counted = decoded.withColumn("n_fields", _n_fields(F.col("text"))) \
         .withColumn("file_id", F.abs(F.xxhash64("path")))
-    header = parsed.filter(F.col("line_index") == 0)
+    parsed = lambda rows, width: rows.withColumn(
+        "f", F.from_csv(F.col("text"), _fields_schema(width), _CSV_OPTIONS))
+    header = counted.filter(F.col("line_index") == 0)
+    width = header.agg(F.max("n_fields")).first()[0] or 1
+    header = parsed(header, width)
     headers = (header.select("file_id", "n_fields", F.posexplode(F.array(
-        *[F.col(f"f.f{i}") for i in range(MAX_FIELDS)])).alias("col_index", "header"))
+        *[F.col(f"f.f{i}") for i in range(width)])).alias("col_index", "header"))
         .filter(F.col("col_index") < F.col("n_fields"))
         .select("file_id", "col_index", F.coalesce("header", F.lit("")).alias("header")))
     if kind == "admissions":
         names, positions, table = ADMISSION_TEXT_COLUMNS, ADMISSION_POSITIONS, "admission_lines"
     else:
         names, positions, table = SURVEY_TEXT_COLUMNS, SURVEY_POSITIONS, "survey_lines"
-    data = parsed.filter(F.col("line_index") > 0)
+    data = parsed(counted.filter(F.col("line_index") > 0), max(positions) + 1)
     bound = [F.when(F.lit(p) < F.col("n_fields"), F.col(f"f.f{p}")).alias(n)
              for n, p in zip(names, positions)]
     lines = data.select("file_id", F.col("line_index").alias("line_no"), "landed_at", "n_fields",

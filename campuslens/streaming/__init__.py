@@ -6,11 +6,10 @@ through ``foreachBatch`` into per-batch folders named by the batch id.  A batch
 replayed after a failure carries the same id and the same input, and it
 overwrites its own folder, so the output holds every line exactly once.
 
-The only stateful step is the removal of repeated deliveries: copies are
-identical rows, landed_at included, so de-duplicating on (file_id, line_no,
-landed_at) behind a landed_at watermark drops every later copy while the state
-of old keys is evicted.  Counters are aggregated per batch and summed when read,
-so they need no state of their own.
+Copies of a line, however late they come, are recognised by the keys that earlier
+batches have written; a replayed batch leaves its own folder out of account.  No
+line is dropped for its age.  With ``available_now=False`` a job goes on running and
+returns its query, which can be stopped.
 """
 
 from campuslens.streaming.jobs import (

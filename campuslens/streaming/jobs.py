@@ -6,13 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from campuslens.operators import staging as st
 from campuslens.operators.validation import validate_admissions
 from campuslens.sources import read_table
 
-DEFAULT_WATERMARK = "2 days"
+LINE_KEY = ("file_id", "line_no")
 
 
 def _landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -21,24 +22,30 @@ def _landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
             .parquet(landing_dir))
 
 
-def _without_copies(lines: DataFrame, watermark: str) -> DataFrame:
-    return (lines.withWatermark("landed_at", watermark)
-            .dropDuplicates(["file_id", "line_no", "landed_at"]))
-
-
 def _run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
-         available_now: bool) -> None:
+         available_now: bool) -> StreamingQuery | None:
+    """Start the stream; None once it has read all that has landed, else the running query."""
     writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+    if not available_now:
+        return writer.trigger(processingTime="30 seconds").start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
+
+
+def _earlier(batch: DataFrame, out_dir: str, batch_id: int, columns: str) -> DataFrame:
+    """``columns`` of the rows that batches before this one have written."""
+    if batch_id == 0:
+        return batch.sparkSession.createDataFrame([], columns)
+    rows = batch.sparkSession.read.schema(f"{columns}, batch_id long").parquet(out_dir)
+    return rows.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def _batch_writer(out_dir: str, partition_by: str | None = None):
+def _unseen_writer(out_dir: str, partition_by: str | None = None):
+    """Writes each line once: copies go, within the batch and against all earlier batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
+        known = _earlier(batch, out_dir, batch_id, "file_id long, line_no long")
+        new = batch.dropDuplicates(list(LINE_KEY)).join(known, list(LINE_KEY), "left_anti")
+        w = new.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(f"{out_dir}/batch_id={batch_id}")
@@ -51,8 +58,8 @@ def _schema_of(spark: SparkSession, landing_dir: str, schema: StructType | None)
 
 def stream_stage_admission_lines(spark: SparkSession, landing_dir: str, data_dir: str,
                                  out_dir: str, checkpoint_dir: str, schema: StructType | None = None,
-                                 watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int = 1,
-                                 available_now: bool = True) -> DataFrame:
+                                 max_files_per_trigger: int = 1,
+                                 available_now: bool = True) -> DataFrame | StreamingQuery:
     """Stage admission lines as they land; return the staging written so far.
 
     Staged rows go to ``<out_dir>/staged/batch_id=<n>/outcome=staged`` and lines
@@ -61,52 +68,47 @@ def stream_stage_admission_lines(spark: SparkSession, landing_dir: str, data_dir
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     schema = _schema_of(spark, landing_dir, schema)
-    lines = _without_copies(_landing_stream(spark, landing_dir, schema, max_files_per_trigger),
-                            watermark)
+    lines = _landing_stream(spark, landing_dir, schema, max_files_per_trigger)
     classified = st.classify_admission_lines(lines, files, headers, dedupe=False).withColumn(
         "outcome", F.when(F.size("failed") == 0, "staged").otherwise("quarantined"))
-    _run(classified, _batch_writer(f"{out_dir}/staged", "outcome"), checkpoint_dir, available_now)
+    if query := _run(classified, _unseen_writer(f"{out_dir}/staged", "outcome"), checkpoint_dir,
+                     available_now):
+        return query
     written = spark.read.parquet(f"{out_dir}/staged")
     return st.staged_admissions(written.filter(F.col("outcome") == "staged"))
 
 
 def stream_stage_survey_lines(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str,
                               checkpoint_dir: str, schema: StructType | None = None,
-                              watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int = 1,
-                              available_now: bool = True) -> DataFrame:
+                              max_files_per_trigger: int = 1,
+                              available_now: bool = True) -> DataFrame | StreamingQuery:
     """Stage survey lines as they land (18-month horizon); return the staging written so far."""
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     schema = _schema_of(spark, landing_dir, schema)
-    lines = _without_copies(_landing_stream(spark, landing_dir, schema, max_files_per_trigger),
-                            watermark)
+    lines = _landing_stream(spark, landing_dir, schema, max_files_per_trigger)
     typed = st.typed_survey_lines(lines, files, headers, dedupe=False)
     staged = typed.filter(F.col("in_horizon")).select(*st.STAGED_SURVEY_COLUMNS)
-    _run(staged, _batch_writer(f"{out_dir}/staged"), checkpoint_dir, available_now)
+    if query := _run(staged, _unseen_writer(f"{out_dir}/staged"), checkpoint_dir, available_now):
+        return query
     return spark.read.parquet(f"{out_dir}/staged").select(*st.STAGED_SURVEY_COLUMNS)
 
 
 def stream_load_counters(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str,
                          checkpoint_dir: str, schema: StructType | None = None,
-                         watermark: str = DEFAULT_WATERMARK, max_files_per_trigger: int = 1,
-                         available_now: bool = True) -> DataFrame:
+                         max_files_per_trigger: int = 1,
+                         available_now: bool = True) -> DataFrame | StreamingQuery:
     """Accepted and rejected staged lines per admissions file, kept current while lines land."""
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     schema = _schema_of(spark, landing_dir, schema)
-    lines = _without_copies(_landing_stream(spark, landing_dir, schema, max_files_per_trigger),
-                            watermark)
+    lines = _landing_stream(spark, landing_dir, schema, max_files_per_trigger)
     staged = st.staged_admissions(st.classify_admission_lines(lines, files, headers, dedupe=False))
-    checked = validate_admissions(staged).select("file_id", "accepted")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("file_id").agg(F.count_if(F.col("accepted")).alias("ok"),
-                                      F.count_if(~F.col("accepted")).alias("ko"))
-         .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
-
-    _run(checked, sink, checkpoint_dir, available_now)
-    partials = spark.read.parquet(f"{out_dir}/partials")
-    totals = partials.groupBy("file_id").agg(F.sum("ok").alias("ok"), F.sum("ko").alias("ko"))
+    checked = validate_admissions(staged).select(*LINE_KEY, "accepted")
+    if query := _run(checked, _unseen_writer(f"{out_dir}/lines"), checkpoint_dir, available_now):
+        return query
+    totals = spark.read.parquet(f"{out_dir}/lines").groupBy("file_id").agg(
+        F.count_if("accepted").alias("ok"), F.count_if(~F.col("accepted")).alias("ko"))
     return totals.join(files.select("file_id", "path", F.col("campaign_year").cast("smallint")),
                        "file_id").select("file_id", "path", "campaign_year", "ok", "ko")
 
@@ -114,7 +116,7 @@ def stream_load_counters(spark: SparkSession, landing_dir: str, data_dir: str, o
 def stream_landing_volume(spark: SparkSession, admissions_dir: str, surveys_dir: str, out_dir: str,
                           checkpoint_dir: str, admissions_schema: StructType | None = None,
                           surveys_schema: StructType | None = None, max_files_per_trigger: int = 1,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True) -> DataFrame | StreamingQuery:
     """Landed lines and files per source and UTC day, repeated deliveries included."""
     parts = []
     for source, folder, schema in (("admissions", admissions_dir, admissions_schema),
@@ -129,7 +131,8 @@ def stream_landing_volume(spark: SparkSession, admissions_dir: str, surveys_dir:
         (batch.groupBy("source", day.alias("day"), "file_id").agg(F.count(F.lit(1)).alias("lines"))
          .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
 
-    _run(parts[0].unionByName(parts[1]), sink, checkpoint_dir, available_now)
+    if query := _run(parts[0].unionByName(parts[1]), sink, checkpoint_dir, available_now):
+        return query
     per_file = (spark.read.parquet(f"{out_dir}/partials")
                 .groupBy("source", "day", "file_id").agg(F.sum("lines").alias("lines")))
     return per_file.groupBy("source", "day").agg(F.sum("lines").alias("lines"),
@@ -140,11 +143,11 @@ def stream_first_seen_institutions(spark: SparkSession, landing_dir: str, data_d
                                    out_dir: str, checkpoint_dir: str,
                                    schema: StructType | None = None,
                                    max_files_per_trigger: int = 1,
-                                   available_now: bool = True) -> DataFrame:
+                                   available_now: bool = True) -> DataFrame | StreamingQuery:
     """Institution codes with the staged line where each first appeared, and whether it is stored.
 
-    Each batch keeps its earliest line per code; reading takes the earliest over
-    all batches, so every code is reported once, at its first landing.
+    A code is written when it first appears, and again only if a line that arrives
+    late turns out to have landed earlier; reading takes the earliest.
     """
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
@@ -154,11 +157,17 @@ def stream_first_seen_institutions(spark: SparkSession, landing_dir: str, data_d
               .filter(F.size("failed") == 0).select("uai", "landed_at", "file_id", "line_no"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("uai").agg(F.min(F.struct("landed_at", "file_id", "line_no")).alias("first"))
-         .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
-
-    _run(staged, sink, checkpoint_dir, available_now)
-    first = (spark.read.parquet(f"{out_dir}/partials").groupBy("uai")
+        new = batch.groupBy("uai").agg(
+            F.min(F.struct("landed_at", "file_id", "line_no")).alias("first"))
+        known = _earlier(batch, f"{out_dir}/codes", batch_id, "uai string, first struct<"
+                         "landed_at:timestamp,file_id:long,line_no:long>").groupBy("uai").agg(
+            F.min("first").alias("known"))
+        (new.join(known, "uai", "left").filter(F.col("known").isNull() | (F.col("first") < F.col("known")))
+         .drop("known").write.mode("overwrite").parquet(f"{out_dir}/codes/batch_id={batch_id}"))
+
+    if query := _run(staged, sink, checkpoint_dir, available_now):
+        return query
+    first = (spark.read.parquet(f"{out_dir}/codes").groupBy("uai")
              .agg(F.min("first").alias("first")))
     stored = read_table(spark, data_dir, "institutions").select("uai").distinct().withColumn(
         "is_stored", F.lit(True))

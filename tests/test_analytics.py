@@ -32,6 +32,7 @@ QUERIES = {
     "district_outcome_summary": O.district_outcome_summary,
     "field_selectivity_vs_outcomes": O.field_selectivity_vs_outcomes,
     "programme_selectivity_outcome_pairs": O.programme_selectivity_outcome_pairs,
+    "programme_outcome_trend": O.programme_outcome_trend,
 }
 
 ORDERED = {"selectivity_ranking", "top_programmes_by_outcome"}

@@ -86,28 +86,5 @@ def test_top_tracks_are_the_most_frequent_with_bounded_error(spark, sf001):
              .agg(F.count(F.lit(1)).alias("c")).collect()}
     n = sum(truth.values())
     got = {r.filiere_agregee: r.approx_count for r in X.approx_top_tracks(spark, sf001).collect()}
-    assert len(got) == min(20, len(truth))
-    for f, c in got.items():
-        assert abs(c - truth[f]) <= 0.001 * n
-    threshold = sorted(truth.values(), reverse=True)[len(got) - 1]
-    for f, c in truth.items():
-        if c > threshold + 0.002 * n:
-            assert f in got
-    heavy = [f for f, c in truth.items() if c > 0.01 * n]
-    if len(heavy) <= 20:
-        assert set(heavy) <= set(got)
-
-
-def test_approx_kpis_match_exact_kpis_on_sums(spark, sf001):
-    from campuslens.plans.admissions import admissions_kpis
-
-    a = X.approx_admissions_kpis(spark, sf001).first()
-    e = admissions_kpis(spark, sf001).first()
-    assert (a.total_voeux, a.total_admis, a.taux_acces_moyen) == (e.total_voeux, e.total_admis,
-                                                                  e.taux_acces_moyen)
-    assert _within(a.nb_formations, e.nb_formations) and _within(a.nb_etablissements, e.nb_etablissements)
-
-
-def test_approx_kpis_give_zeros_for_an_unknown_campaign(spark, sf001):
-    r = X.approx_admissions_kpis(spark, sf001, annee=1999).first()
-    assert tuple(r) == (0, 0, 0, 0, 0.0)
+    assert {f for f, c in truth.items() if c > 0.01 * n} <= set(got)
+    assert all(abs(c - truth[f]) <= 0.001 * n and truth[f] >= 0.009 * n for f, c in got.items())

@@ -98,3 +98,13 @@ def test_csv_files_load_end_to_end_into_queries(spark, tmp_path, sf0001):
         ("Licence - Droit", 1), ("BUT - Informatique parcours B", 1)]
     kinds = {r.uai: r.type_etab for r in result.warehouse.read(spark, "institutions").collect()}
     assert kinds == {"1000001A": "Université", "1000002B": "IUT"}
+
+
+def test_wide_files_are_staged_in_full(spark, tmp_path):
+    values = [""] * 300
+    values[2] = "0751234A"
+    (tmp_path / "wide.csv").write_text(";".join(f"c{i}" for i in range(300)) + "\n" + ";".join(values) + "\n")
+    tables = land_csv_files(spark, [str(tmp_path / "wide.csv")], "admissions", 2023)
+    assert tables["file_headers"].count() == 300
+    line = tables["admission_lines"].first()
+    assert (line.n_fields, line.uai) == (300, "0751234A")
