@@ -70,9 +70,8 @@ def reset_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Warehouse:
 def reset_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the six warehouse tables empty, seed fields and campaigns; report their volumes.
 
-    Each run writes a new warehouse folder, which replaces earlier tables of the
-    same names for whoever uses the returned paths; running it twice gives the
-    same tables.
+    Each run writes a new warehouse folder below ``out_dir``, so it can be repeated
+    there, also after a stop halfway; nothing of an earlier run is touched.
     """
     out_dir = new_run_dir(spark, "reset_warehouse", out_dir)
     w = reset_tables(spark, data_dir, out_dir)

@@ -83,3 +83,9 @@ def test_a_full_load_from_empty_tables_breaks_no_constraint(spark, sf001, tmp_pa
     campaigns = {r.annee for r in tables["campaigns"].join(tables["admission_stats"], "id_campagne")
                  .select("annee").distinct().collect()}
     assert campaigns == {2021, 2022, 2023}
+
+
+def test_a_reset_can_be_repeated_in_one_folder(spark, sf0001, tmp_path):
+    one, two = (sorted(map(tuple, L.reset_warehouse(spark, sf0001, out_dir=str(tmp_path)).collect()))
+                for _ in range(2))
+    assert one == two
