@@ -17,15 +17,23 @@ from pyspark.sql import functions as F
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float]) -> DataFrame:
-    """Per group: n, min, max and q0..q{k-1} for ``probs`` over the non-NULL ``value``."""
+    """Per group: n, min, max, mean, std and q0..q{k-1} for ``probs`` over the non-NULL ``value``.
+
+    ``std`` is the sample deviation, NULL for a single value.
+    """
     groups = list(groups)
     freq = (df.filter(F.col(value).isNotNull())
             .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*groups)
+    number = F.col(value).cast("double")
     cum = (freq.withColumn("_hi", F.sum("_c").over(w))
            .withColumn("_lo", F.col("_hi") - F.col("_c"))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups))))
-    aggs = [F.first("_n").alias("n"), F.min(value).alias("min"), F.max(value).alias("max")]
+           .withColumn("_n", F.sum("_c").over(whole))
+           .withColumn("_mean", F.sum(number * F.col("_c")).over(whole) / F.col("_n")))
+    off = number - F.col("_mean")
+    aggs = [F.first("_n").alias("n"), F.min(value).alias("min"), F.max(value).alias("max"),
+            F.first("_mean").alias("mean"), F.sum(off * off * F.col("_c")).alias("_off")]
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
         for side, idx in (("a", F.floor(pos)), ("b", F.ceil(pos))):
@@ -33,7 +41,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
             aggs.append(F.max(F.when(hit, F.col(value))).alias(f"_{side}{i}"))
         aggs.append(F.first(pos - F.floor(pos)).alias(f"_f{i}"))
     g = cum.groupBy(*groups).agg(*aggs)
-    out = [F.col(c) for c in groups] + [F.col("n"), F.col("min"), F.col("max")]
+    std = F.when(F.col("n") > 1, F.sqrt(F.col("_off") / (F.col("n") - 1)))
+    out = [*groups, "n", "min", "max", "mean", std.alias("std")]
     for i in range(len(probs)):
         lo, hi, fr = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_f{i}")
         out.append((lo + (hi - lo) * fr).alias(f"q{i}"))

@@ -109,50 +109,49 @@ def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:
     """Decide which new names are created and which are absorbed by an earlier created one.
 
     ``names`` has (survey_name, ord) with a distinct sortable ``ord`` per name.
+    NULL names are left out.
     Names are taken in ``ord`` order; a name is absorbed by the earliest created
-    name whose lower-cased text contains its pattern, else it is created.  The
-    decision of a name depends only on earlier names, so it is reached by rounds:
-    a name with a created candidate is absorbed, a name whose candidates are all
-    absorbed (or has none) is created.  Returns (survey_name, created, resolved_name).
+    name whose lower-cased text contains its pattern, else it is created.
+
+    Of names with one pattern only the first can be created: it, or what absorbed
+    it, absorbs the others.  So only these first names are compared, and the pairs
+    grow with the patterns that other names contain, not with names that begin
+    alike.  The decision of a name depends only on earlier names, so it is reached
+    by rounds: a name with a created candidate is absorbed, a name whose candidates
+    are all absorbed (or has none) is created.  Returns (survey_name, created,
+    resolved_name).
     """
     run = new_run_dir(names.sparkSession, "absorb_new_names")
-    names = written(names.select("survey_name", "ord"), f"{run}/names")
-    pairs = containment_pairs(
-        names.select(F.col("survey_name").alias("pid"),
-                     name_pattern(F.col("survey_name")).alias("pattern")),
-        names.select(F.col("survey_name").alias("tid"), F.lower("survey_name").alias("text")))
-    earlier = (pairs.join(names.withColumnRenamed("survey_name", "pid")
-                          .withColumnRenamed("ord", "p_ord"), "pid")
-               .join(names.withColumnRenamed("survey_name", "tid")
-                     .withColumnRenamed("ord", "t_ord"), "tid")
-               .filter(F.col("t_ord") < F.col("p_ord"))
-               .select("pid", "tid", "t_ord"))
-    earlier = written(earlier, f"{run}/candidates")
-    status = names.select("survey_name", F.lit(None).cast("boolean").alias("created"))
+    names = written(names.select("survey_name", "ord", name_pattern(F.col("survey_name")).alias("pattern")),
+                    f"{run}/names")
+    first = written(names.groupBy("pattern").agg(F.min_by("survey_name", "ord").alias("name"),
+                                                 F.min("ord").alias("ord")), f"{run}/first")
+    pairs = containment_pairs(first.select(F.col("name").alias("pid"), "pattern"),
+                              first.select(F.col("name").alias("tid"), F.lower("name").alias("text")))
+    earlier = written(
+        pairs.join(first.select(F.col("name").alias("pid"), F.col("ord").alias("p_ord")), "pid")
+        .join(first.select(F.col("name").alias("tid"), F.col("ord").alias("t_ord")), "tid")
+        .filter(F.col("t_ord") < F.col("p_ord")).select("pid", "tid", "t_ord"), f"{run}/candidates")
+    status = first.select("name", F.lit(None).cast("boolean").alias("created"))
     for n in range(max_rounds):
-        cand = (earlier.join(status.select(F.col("survey_name").alias("tid"),
-                                           F.col("created").alias("t_created")), "tid")
-                .groupBy("pid").agg(
-                    F.bool_or(F.coalesce(F.col("t_created"), F.lit(False))).alias("any_created"),
+        cand = (earlier.join(status.select(F.col("name").alias("tid"), F.col("created").alias("t_created")), "tid")
+                .groupBy(F.col("pid").alias("name")).agg(
+                    F.bool_or(F.coalesce("t_created", F.lit(False))).alias("any_created"),
                     F.bool_or(F.col("t_created").isNull()).alias("any_open")))
-        nxt = (status.join(cand.withColumnRenamed("pid", "survey_name"), "survey_name", "left")
-               .select("survey_name", F.coalesce(
-                   F.col("created"),
-                   F.when(F.coalesce(F.col("any_created"), F.lit(False)), F.lit(False))
-                   .when(~F.coalesce(F.col("any_open"), F.lit(False)), F.lit(True)))
-                   .alias("created")))
-        status = written(nxt, f"{run}/round={n}")
-        if status.filter(F.col("created").isNull()).limit(1).count() == 0:
+        decided = (F.when(F.coalesce("any_created", F.lit(False)), F.lit(False))
+                   .when(~F.coalesce("any_open", F.lit(False)), F.lit(True)))
+        status = written(status.join(cand, "name", "left").select(
+            "name", F.coalesce("created", decided).alias("created")), f"{run}/round={n}")
+        if status.filter(F.col("created").isNull()).isEmpty():
             break
     else:
         raise RuntimeError(f"names were not decided in {max_rounds} rounds")
-    absorbed_by = (earlier.join(status.filter(F.col("created"))
-                                .select(F.col("survey_name").alias("tid")), "tid")
-                   .groupBy("pid").agg(F.min_by("tid", "t_ord").alias("absorber")))
-    return (status.join(absorbed_by.withColumnRenamed("pid", "survey_name"), "survey_name", "left")
-            .select("survey_name", "created",
-                    F.when(F.col("created"), F.col("survey_name")).otherwise(F.col("absorber"))
-                    .alias("resolved_name")))
+    absorbers = (earlier.join(status.filter("created").select(F.col("name").alias("tid")), "tid")
+                 .groupBy(F.col("pid").alias("name")).agg(F.min_by("tid", "t_ord").alias("absorber")))
+    resolved = first.join(absorbers, "name", "left").select(
+        "pattern", F.coalesce("absorber", "name").alias("resolved_name"))
+    return names.join(resolved, "pattern").select(
+        "survey_name", (F.col("survey_name") == F.col("resolved_name")).alias("created"), "resolved_name")
 
 
 def linked_components(names: DataFrame) -> DataFrame:

@@ -122,8 +122,10 @@ def employment_series_default(spark: SparkSession, data_dir: str,
     trend = employment_trend(spark, data_dir)
     if labels is not None:
         return trend.filter(F.col("domaine").isin(*labels))
-    chosen = trend.select("domaine").distinct().orderBy("domaine").limit(5)
-    return trend.join(chosen, "domaine", "left_semi").orderBy("domaine", "annee")
+    # The trend has a row per field and year, so one task can rank it.
+    ranked = trend.withColumn("_nth", F.dense_rank().over(Window.orderBy("domaine")))
+    return (ranked.filter((F.col("_nth") <= 5) & F.col("domaine").isNotNull()).drop("_nth")
+            .orderBy("domaine", "annee"))
 
 
 def district_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:

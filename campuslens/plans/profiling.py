@@ -145,12 +145,9 @@ def numeric_summary(spark: SparkSession, data_dir: str,
         values = values.unionByName(p)
     values = (values.filter(F.col("v").isNotNull())
               .join(types, ["file_id", "column_name"], "left_semi"))
-    moments = values.groupBy("file_id", "column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
-    quart = exact_quantiles(values, ["file_id", "column_name"], "v", (0.25, 0.5, 0.75))
-    return moments.join(quart, ["file_id", "column_name"]).select(
-        "file_id", "column_name", "count", "mean", "std", "min",
-        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
+    summary = exact_quantiles(values, ["file_id", "column_name"], "v", (0.25, 0.5, 0.75))
+    return summary.select("file_id", "column_name", F.col("n").alias("count"), "mean", "std", "min",
+                          F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
 def _expected(spark: SparkSession, admissions: Sequence[str], surveys: Sequence[str]) -> DataFrame:
@@ -232,9 +229,13 @@ def file_preview(spark: SparkSession, data_dir: str, n: int = 3,
                  lines_by_table: dict[str, DataFrame] | None = None) -> DataFrame:
     """The first ``n`` distinct lines of every landed file, with their bound fields."""
     parts = []
+    files = read_table(spark, data_dir, "landed_files").select("file_id")
+    w = Window.partitionBy("file_id").orderBy("line_no")
     for table, cols in LINE_TABLES:
-        lines = _distinct_lines(spark, data_dir, table, lines_by_table)
-        w = Window.partitionBy("file_id").orderBy("line_no")
+        lines = lines_by_table[table] if lines_by_table else read_table(spark, data_dir, table)
+        # Each task passes on the lines with its lowest numbers only; copies go after that.
+        lines = (lines.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= n).drop("_r")
+                 .distinct().join(files, "file_id", "left_semi"))
         parts.append(lines.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
                      .select("file_id", "line_no", F.array(*[F.col(c) for c in cols]).alias("fields")))
     return parts[0].unionByName(parts[1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from campuslens.plans import learn as M
@@ -34,3 +35,16 @@ def test_profile_segments_cover_every_fact_of_the_campaign(spark, sf001):
     assert seg.count() == facts.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
     assert seg.filter(F.col("distance").isNull() | (F.col("distance") < 0)).count() == 0
+
+
+def test_every_programme_is_in_the_segment_with_the_nearest_centre(spark, sf001):
+    names = list(M.PROFILE_FEATURES)
+    seg = M.cluster_admitted_profiles(spark, sf001, k=4).toPandas()
+    x = seg[names].astype(float)
+    x = x.fillna(x.median(skipna=True))
+    x = ((x - x.mean()) / x.std()).to_numpy()
+    centres = np.array([x[seg["segment"] == k].mean(axis=0) for k in range(4)])
+    distance = np.linalg.norm(x[:, None] - centres, axis=2)
+    own = distance[np.arange(len(x)), seg["segment"]]
+    assert (own <= distance.min(axis=1) + 0.05).all()
+    assert np.allclose(own, seg["distance"], atol=0.05)

@@ -74,6 +74,16 @@ def test_absorption_example_chain(spark):
     assert got["Nord"] == (True, "Nord")
 
 
+def test_names_that_begin_alike_share_one_decision(spark):
+    # Names made up for the test: two long common beginnings, one of them inside an earlier name.
+    one, two = "Université de la Côte Nord", "École supérieure des métiers"
+    names = [f"Antenne {one} 0", *(f"{one} {i}" for i in range(20)), *(f"{two} {i}" for i in range(20)),
+             f"L'{two}", two.upper(), ""]
+    rows = spark.createDataFrame([(n, i) for i, n in enumerate(names)] + [(None, 99)], "survey_name string, ord int")
+    got = {r.survey_name: (r.created, r.resolved_name) for r in absorb_new_names(rows).collect()}
+    assert got == _absorb(names)
+
+
 def test_containment_pairs_equal_all_pairs_check(spark):
     # Strings made up for the test: short, empty, accented, repeated and wildcard-like.
     texts = ["université de lyon", "iut", "a", "", "lycée 100%", "école_centrale", "ab", "ba",
