@@ -149,12 +149,15 @@ def in_horizon(situation: Column) -> Column:
     return F.coalesce(situation.contains(HORIZON), F.lit(False))
 
 
-def typed_survey_lines(lines: DataFrame, landed_files: DataFrame,
-                       file_headers: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Distinct lines of readable survey files, typed, with an ``in_horizon`` flag."""
+def typed_survey_lines(lines: DataFrame, landed_files: DataFrame, file_headers: DataFrame,
+                       dedupe: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct lines of readable survey files, typed, with an ``in_horizon`` flag.
+
+    Landed columns named in ``carry`` come along as they are.
+    """
     files = file_side(survey_files(landed_files, file_headers), landed_files)
     used = lines.select("file_id", "line_no", "landed_at", "annee", "nom_etab", "discipline",
-                        "situation", *SURVEY_MEASURES)
+                        "situation", *SURVEY_MEASURES, *carry)
     rows = _nullify(distinct_lines(used) if dedupe else used,
                     ("annee", "nom_etab", "discipline", "situation") + SURVEY_MEASURES).join(
         files.select("file_id", "kind"), "file_id")
@@ -166,7 +169,7 @@ def typed_survey_lines(lines: DataFrame, landed_files: DataFrame,
         prefix(F.coalesce(F.col("nom_etab"), F.lit("Inconnu")), 255).alias("nom_etab"),
         prefix(F.coalesce(F.col("discipline"), F.lit("Non renseigne")), 255).alias("discipline"),
         *[french_number(F.col(c)).alias(c) for c in SURVEY_MEASURES],
-        in_horizon(F.col("situation")).alias("in_horizon"),
+        in_horizon(F.col("situation")).alias("in_horizon"), *carry,
     )
 
 

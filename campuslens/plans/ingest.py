@@ -36,11 +36,8 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-def source_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each landed file may be read by the loads, and the first reason why not.
-
-    Skipped files are logged one by one; a skipped file never stops the run.
-    """
+def guarded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed file may be read by the loads, and the first reason why not."""
     files, headers = _landing(spark, data_dir)
     years = F.broadcast(read_table(spark, data_dir, "campaigns")
                         .select(F.col("annee").alias("campaign_year")).distinct()
@@ -50,10 +47,16 @@ def source_guard(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(~F.coalesce(F.col("kind").isin(*st.KNOWN_KINDS), F.lit(False)), "unknown_kind")
               .when((F.col("kind") == "admissions") & F.col("has_campaign").isNull(), "no_campaign")
               .when(F.col("kind").isin(*st.SURVEY_KINDS) & (F.col("width") <= 2), "too_few_columns"))
-    out = f.select("file_id", "path", "kind", reason.isNull().alias("accepted"),
-                   reason.alias("reason"))
-    path = new_run_dir(spark, "source_guard")
-    out = _write(out, path)
+    return f.select("file_id", "path", "kind", reason.isNull().alias("accepted"),
+                    reason.alias("reason"))
+
+
+def source_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the loads may read, and why not the others.
+
+    Skipped files are logged one by one; a skipped file never stops the run.
+    """
+    out = _write(guarded_files(spark, data_dir), new_run_dir(spark, "source_guard"))
     for row in out.filter(~F.col("accepted")).select("file_id", "path", "reason").toLocalIterator():
         log.warning("skipping landed file %s (%s): %s", row.file_id, row.path, row.reason)
     return out
