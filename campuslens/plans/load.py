@@ -102,6 +102,34 @@ class AdmissionsLoad:
     rejected: DataFrame
 
 
+def load_checked_lines(spark: SparkSession, checked: DataFrame, warehouse: Warehouse,
+                       out_dir: str) -> Warehouse:
+    """Insert absent institutions and programmes, upsert facts; write the new tables.
+
+    ``checked`` are validated staged lines with ``ord`` and ``id_campagne``.  Only the first
+    line of each programme and its last accepted one per campaign have any effect.
+    """
+    institutions = wh.extract_institutions(checked, warehouse.read(spark, "institutions"))
+    inst_path = _write(institutions.drop("is_new"), f"{out_dir}/institutions")
+    institutions = spark.read.parquet(inst_path)
+    programmes = wh.extract_programmes(checked, institutions, warehouse.read(spark, "programmes"),
+                                       warehouse.read(spark, "study_fields"))
+    prog_path = _write(programmes.select("id_form", "id_etab", "id_domaine", "libelle", "niveau"),
+                       f"{out_dir}/programmes")
+    programmes = spark.read.parquet(prog_path)
+
+    keys = programmes.join(institutions.select("id_etab", "uai"), "id_etab").select(
+        "uai", "libelle", "id_form")
+    winners = (wh.admission_winners(checked.filter(F.col("accepted")))
+               .join(keys, ["uai", "libelle"]).drop("uai", "libelle"))
+    facts = wh.upsert_facts(warehouse.read(spark, "admission_stats"), winners,
+                            ["id_form", "id_campagne"],
+                            list(wh.ADMISSION_FACT_COUNTS + wh.ADMISSION_FACT_PCTS), "id_ps", "admission")
+    facts_path = _write(facts, f"{out_dir}/admission_stats")
+    return Warehouse(dict(warehouse.paths, institutions=inst_path, programmes=prog_path,
+                          admission_stats=facts_path))
+
+
 def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Warehouse,
                         out_dir: str) -> AdmissionsLoad:
     """Load the admissions lines of ``years`` into ``warehouse``; write the new state.
@@ -132,23 +160,7 @@ def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Wa
                                          "rules", "accepted"), f"{out_dir}/checked_lines")
     checked = spark.read.parquet(checked_path)
 
-    institutions = wh.extract_institutions(checked, warehouse.read(spark, "institutions"))
-    inst_path = _write(institutions.drop("is_new"), f"{out_dir}/institutions")
-    institutions = spark.read.parquet(inst_path)
-    programmes = wh.extract_programmes(checked, institutions, warehouse.read(spark, "programmes"),
-                                       warehouse.read(spark, "study_fields"))
-    prog_path = _write(programmes.select("id_form", "id_etab", "id_domaine", "libelle", "niveau"),
-                       f"{out_dir}/programmes")
-    programmes = spark.read.parquet(prog_path)
-
-    keys = programmes.join(institutions.select("id_etab", "uai"), "id_etab").select(
-        "uai", "libelle", "id_form")
-    winners = (wh.admission_winners(checked.filter(F.col("accepted")))
-               .join(keys, ["uai", "libelle"]).drop("uai", "libelle"))
-    facts = wh.upsert_facts(warehouse.read(spark, "admission_stats"), winners,
-                            ["id_form", "id_campagne"],
-                            list(wh.ADMISSION_FACT_COUNTS + wh.ADMISSION_FACT_PCTS), "id_ps", "admission")
-    facts_path = _write(facts, f"{out_dir}/admission_stats")
+    new = load_checked_lines(spark, checked, warehouse, out_dir)
 
     once = checked.select("file_id", "path", "campaign_year", "line_no", "accepted").distinct()
     counters = (once.groupBy("file_id", "path", "campaign_year")
@@ -159,16 +171,15 @@ def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Wa
                            .distinct(), f"{out_dir}/rejected")
     for row in spark.read.parquet(counters_path).toLocalIterator():
         log.info("admissions %s (%s): ok %s, ko %s", row.path, row.campaign_year, row.ok, row.ko)
-    paths = dict(warehouse.paths, institutions=inst_path, programmes=prog_path,
-                 admission_stats=facts_path)
-    new = Warehouse(paths, {"quarantine": quarantine_path, "counters": counters_path,
-                            "rejected": rejected_path})
+    new.reports.update(quarantine=quarantine_path, counters=counters_path, rejected=rejected_path)
     return AdmissionsLoad(new, spark.read.parquet(counters_path), spark.read.parquet(rejected_path))
 
 
-def admission_facts_view(spark: SparkSession, warehouse: Warehouse, annee: int) -> DataFrame:
-    """Facts of one campaign keyed by institution code and programme label."""
-    c = warehouse.read(spark, "campaigns").filter(F.col("annee") == annee).select("id_campagne", "annee")
+def admission_facts_view(spark: SparkSession, warehouse: Warehouse, annee: int | None = None) -> DataFrame:
+    """Facts of one campaign, or of all, keyed by institution code and programme label."""
+    c = warehouse.read(spark, "campaigns").select("id_campagne", "annee")
+    if annee is not None:
+        c = c.filter(F.col("annee") == annee)
     return (warehouse.read(spark, "admission_stats").join(F.broadcast(c), "id_campagne")
             .join(warehouse.read(spark, "programmes").select("id_form", "id_etab", "libelle"), "id_form")
             .join(warehouse.read(spark, "institutions").select("id_etab", "uai"), "id_etab")

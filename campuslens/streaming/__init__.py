@@ -19,10 +19,12 @@ from campuslens.streaming.jobs import (
     stream_stage_admission_lines,
     stream_stage_survey_lines,
 )
+from campuslens.streaming.warehouse import stream_load_admissions
 
 __all__ = [
     "stream_first_seen_institutions",
     "stream_landing_volume",
+    "stream_load_admissions",
     "stream_load_counters",
     "stream_stage_admission_lines",
     "stream_stage_survey_lines",

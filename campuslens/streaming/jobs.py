@@ -16,13 +16,13 @@ from campuslens.sources import read_table
 LINE_KEY = ("file_id", "line_no")
 
 
-def _landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
+def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
                     max_files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir))
 
 
-def _run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
+def run_stream(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
          available_now: bool) -> StreamingQuery | None:
     """Start the stream; None once it has read all that has landed, else the running query."""
     writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
@@ -40,7 +40,7 @@ def _earlier(batch: DataFrame, out_dir: str, batch_id: int, columns: str) -> Dat
     return rows.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def _unseen_writer(out_dir: str, partition_by: str | None = None):
+def unseen_writer(out_dir: str, partition_by: str | None = None):
     """Writes each line once: copies go, within the batch and against all earlier batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         known = _earlier(batch, out_dir, batch_id, "file_id long, line_no long")
@@ -52,7 +52,7 @@ def _unseen_writer(out_dir: str, partition_by: str | None = None):
     return sink
 
 
-def _schema_of(spark: SparkSession, landing_dir: str, schema: StructType | None) -> StructType:
+def schema_of(spark: SparkSession, landing_dir: str, schema: StructType | None) -> StructType:
     return schema if schema is not None else spark.read.parquet(landing_dir).schema
 
 
@@ -67,11 +67,11 @@ def stream_stage_admission_lines(spark: SparkSession, landing_dir: str, data_dir
     """
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
-    schema = _schema_of(spark, landing_dir, schema)
-    lines = _landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    schema = schema_of(spark, landing_dir, schema)
+    lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
     classified = st.classify_admission_lines(lines, files, headers, dedupe=False).withColumn(
         "outcome", F.when(F.size("failed") == 0, "staged").otherwise("quarantined"))
-    if query := _run(classified, _unseen_writer(f"{out_dir}/staged", "outcome"), checkpoint_dir,
+    if query := run_stream(classified, unseen_writer(f"{out_dir}/staged", "outcome"), checkpoint_dir,
                      available_now):
         return query
     written = spark.read.parquet(f"{out_dir}/staged")
@@ -85,11 +85,11 @@ def stream_stage_survey_lines(spark: SparkSession, landing_dir: str, data_dir: s
     """Stage survey lines as they land (18-month horizon); return the staging written so far."""
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
-    schema = _schema_of(spark, landing_dir, schema)
-    lines = _landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    schema = schema_of(spark, landing_dir, schema)
+    lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
     typed = st.typed_survey_lines(lines, files, headers, dedupe=False)
     staged = typed.filter(F.col("in_horizon")).select(*st.STAGED_SURVEY_COLUMNS)
-    if query := _run(staged, _unseen_writer(f"{out_dir}/staged"), checkpoint_dir, available_now):
+    if query := run_stream(staged, unseen_writer(f"{out_dir}/staged"), checkpoint_dir, available_now):
         return query
     return spark.read.parquet(f"{out_dir}/staged").select(*st.STAGED_SURVEY_COLUMNS)
 
@@ -101,11 +101,11 @@ def stream_load_counters(spark: SparkSession, landing_dir: str, data_dir: str, o
     """Accepted and rejected staged lines per admissions file, kept current while lines land."""
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
-    schema = _schema_of(spark, landing_dir, schema)
-    lines = _landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    schema = schema_of(spark, landing_dir, schema)
+    lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
     staged = st.staged_admissions(st.classify_admission_lines(lines, files, headers, dedupe=False))
     checked = validate_admissions(staged).select(*LINE_KEY, "accepted")
-    if query := _run(checked, _unseen_writer(f"{out_dir}/lines"), checkpoint_dir, available_now):
+    if query := run_stream(checked, unseen_writer(f"{out_dir}/lines"), checkpoint_dir, available_now):
         return query
     totals = spark.read.parquet(f"{out_dir}/lines").groupBy("file_id").agg(
         F.count_if("accepted").alias("ok"), F.count_if(~F.col("accepted")).alias("ko"))
@@ -121,7 +121,7 @@ def stream_landing_volume(spark: SparkSession, admissions_dir: str, surveys_dir:
     parts = []
     for source, folder, schema in (("admissions", admissions_dir, admissions_schema),
                                    ("surveys", surveys_dir, surveys_schema)):
-        stream = _landing_stream(spark, folder, _schema_of(spark, folder, schema),
+        stream = landing_stream(spark, folder, schema_of(spark, folder, schema),
                                  max_files_per_trigger)
         parts.append(stream.select(F.lit(source).alias("source"), "file_id", "landed_at"))
     day = F.date_from_unix_date(
@@ -131,7 +131,7 @@ def stream_landing_volume(spark: SparkSession, admissions_dir: str, surveys_dir:
         (batch.groupBy("source", day.alias("day"), "file_id").agg(F.count(F.lit(1)).alias("lines"))
          .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
 
-    if query := _run(parts[0].unionByName(parts[1]), sink, checkpoint_dir, available_now):
+    if query := run_stream(parts[0].unionByName(parts[1]), sink, checkpoint_dir, available_now):
         return query
     per_file = (spark.read.parquet(f"{out_dir}/partials")
                 .groupBy("source", "day", "file_id").agg(F.sum("lines").alias("lines")))
@@ -151,8 +151,8 @@ def stream_first_seen_institutions(spark: SparkSession, landing_dir: str, data_d
     """
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
-    schema = _schema_of(spark, landing_dir, schema)
-    lines = _landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    schema = schema_of(spark, landing_dir, schema)
+    lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
     staged = (st.classify_admission_lines(lines, files, headers, dedupe=False)
               .filter(F.size("failed") == 0).select("uai", "landed_at", "file_id", "line_no"))
 
@@ -165,7 +165,7 @@ def stream_first_seen_institutions(spark: SparkSession, landing_dir: str, data_d
         (new.join(known, "uai", "left").filter(F.col("known").isNull() | (F.col("first") < F.col("known")))
          .drop("known").write.mode("overwrite").parquet(f"{out_dir}/codes/batch_id={batch_id}"))
 
-    if query := _run(staged, sink, checkpoint_dir, available_now):
+    if query := run_stream(staged, sink, checkpoint_dir, available_now):
         return query
     first = (spark.read.parquet(f"{out_dir}/codes").groupBy("uai")
              .agg(F.min("first").alias("first")))
