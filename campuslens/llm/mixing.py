@@ -91,7 +91,8 @@ def plan_mixture(rows: DataFrame, levels: tuple[str, ...], weights: Weights, tok
     leaf = written(shared.withColumn("whole", whole.cast("int")).withColumn(
         "rest", F.greatest(F.col("budget") - F.col("whole") * F.col("tokens"), F.lit(0.0)))
         .drop("capacity"), f"{run}/budgets")
-    named = leaf.select(*[F.col(c).alias(f"_{c}") for c in levels], "whole", "rest")
+    # A leaf without a rest takes nothing of a further epoch and needs no bound.
+    named = leaf.filter(F.col("rest") > 0).select(*[F.col(c).alias(f"_{c}") for c in levels], "whole", "rest")
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in levels])
     drawn = rows.join(named, same).withColumn("drawn", draw(seed, F.col("whole") + 1, F.col("document")))
     drawn = drawn.withColumn("slice", F.shiftright("drawn", 64 - SLICES.bit_length() + 1))
@@ -107,14 +108,14 @@ def plan_mixture(rows: DataFrame, levels: tuple[str, ...], weights: Weights, tok
     last = inside.withColumn("upto", F.col("below") + running).filter(F.col("upto") <= F.col("rest")).groupBy(
         *levels).agg(F.max("drawn").alias("last"))
     start = lambda c: F.shiftleft(c, 64 - SLICES.bit_length() + 1)
-    bound = F.coalesce("last", start(F.col("_slice")) - 1)
+    # Nothing lies below the lowest slice, which starts at the smallest long.
+    bound = F.coalesce("last", F.when(F.col("_slice") > -SLICES // 2, start(F.col("_slice")) - 1))
     last = last.select(*[F.col(c).alias(f"x_{c}") for c in levels], "last")
     end = ends.join(last, reduce(Column.__and__, [F.col(f"_{c}").eqNullSafe(F.col(f"x_{c}")) for c in levels]), "left")
-    end = end.select(*[f"_{c}" for c in levels], bound.alias("bound"), F.col("_slice").alias("s"), "last")
+    end = end.select(*[f"_{c}" for c in levels], bound.alias("bound"))
     out = leaf.join(end, same, "left")
-    none = (F.col("whole") >= epochs) | F.col("last").isNull() & (F.col("s") == -SLICES // 2)
-    return written(out.select(*levels, "tokens", "budget", "whole", F.when(~none, F.col("bound")).alias("bound")),
-                   f"{run}/plan")
+    bound = F.when(F.col("whole") < epochs, F.col("bound")).alias("bound")
+    return written(out.select(*levels, "tokens", "budget", "whole", bound), f"{run}/plan")
 
 
 def mix(docs: DataFrame, weights: Weights, levels: dict[str, Column], tokens: int | None = None,

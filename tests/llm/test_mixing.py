@@ -72,3 +72,12 @@ def test_whole_table(spark, sf001):
         taken[leaf[r.doc_id][0]] += r.epochs * leaf[r.doc_id][1]
     largest = max(n for _, n in leaf.values())
     assert all(-5 < want[k] - taken[k] < largest for k in want)
+
+
+def test_large_leaves_without_a_part_of_an_epoch(spark):
+    """With so many documents the lowest slice of the drawn order holds tokens in every leaf."""
+    docs = spark.range(60_000).selectExpr("id as doc_id", "'x y' as text", "if(id % 2 = 0, 'open', 'shut') as source")
+    by = {"source": F.col("source")}
+    full = mix(docs, {("shut",): 0.0}, by, tokens=10**9, epochs=2)
+    assert [tuple(r) for r in full.groupBy("source", "epochs").count().collect()] == [("open", 2, 30_000)]
+    assert mix(docs, {}, by, tokens=2).count() == 0
