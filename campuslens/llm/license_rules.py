@@ -93,6 +93,135 @@ NAMES = (
     ("vim", "vim", "vim licen[sc]e"),
     ("wtfpl", "wtfpl", "wtfpl( (version |v ?)?2)?"),
     ("zlib", "zlib", "zlib( libpng)? licen[sc]e"),
+    # Without a version; where one follows, the longer names above cover these.
+    ("apache", "apache", "apache (software |public )?licen[sc]e"),
+    ("artistic", "artistic", "artistic licen[sc]e"),
+    ("bsd", "bsd", "bsd( style| type)? licen[sc]e"),
+    ("epl", "eclipse", "eclipse public licen[sc]e"),
+    ("gpl", "general public", "(gnu )?general public licen[sc]e"),
+    ("lgpl", "general public", "(gnu )?(lesser|library) general public licen[sc]e"),
+    # Abbreviations with a version.
+    ("agpl-3.0", "agpl", "(gnu )?agpl ?(version |v ?)?3( 0)?"),
+    ("gpl-1.0", "gpl", "(gnu )?gpl ?(version |v ?)?1( 0)?"),
+    ("lgpl-2.0", "lgpl", "(gnu )?lgpl ?(version |v ?)?2( 0)?"),
+    ("lgpl-2.1", "lgpl", "(gnu )?lgpl ?(version |v ?)?2 1"),
+    ("lgpl-3.0", "lgpl", "(gnu )?lgpl ?(version |v ?)?3( 0)?"),
+)
+
+#: Abbreviations that mean other things too (GPL is also a fuel): a passing mention when alone.
+ABBREVIATIONS = (
+    ("agpl", "agpl", "(gnu )?agpl"),
+    ("gpl", "gpl", "(gnu )?gpl"),
+    ("lgpl", "lgpl", "(gnu )?lgpl"),
+)
+
+#: Short names that count only after a grant or before "licensed".
+SHORT_NAMES = (
+    ("apache", " apache", "apache"),
+    ("apache-2.0", " apache", "apache ?(version |v ?)?2( 0)?"),
+    ("bsd", " bsd", "bsd"),
+    ("bsd-2", " bsd", "(bsd (2|two) clause|(2|two) clause bsd)"),
+    ("bsd-3", " bsd", "(bsd (3|three) clause|(3|three) clause bsd)"),
+    ("epl", " epl", "epl"),
+    ("epl-2.0", " epl", "epl ?(version |v ?)?2( 0)?"),
+    ("isc", " isc", "isc"),
+    ("mit", "under mit", "mit"),
+    ("mit", " the mit", "mit"),
+    ("mpl", " mpl", "mpl"),
+    ("mpl-2.0", " mpl", "mpl ?(version |v ?)?2( 0)?"),
+    ("zlib", " zlib", "zlib"),
+)
+
+#: Licences by SPDX identifier: label, pattern of the identifier.
+SPDX = (
+    ("0bsd", "0bsd"),
+    ("afl-2.1", "afl 2 1"),
+    ("afl-3.0", "afl 3 0"),
+    ("agpl-1.0", "agpl 1 0( only| or later)?"),
+    ("agpl-3.0", "agpl 3 0( only| or later)?"),
+    ("apache-1.0", "apache 1 0"),
+    ("apache-1.1", "apache 1 1"),
+    ("apache-2.0", "apache 2 0"),
+    ("apsl-2.0", "apsl 2 0"),
+    ("artistic-1.0", "artistic 1 0( perl| cl8)?"),
+    ("artistic-2.0", "artistic 2 0"),
+    ("beerware", "beerware"),
+    ("blueoak-1.0", "blueoak 1 0 0"),
+    ("bsd-1", "bsd 1 clause"),
+    ("bsd-2", "bsd 2 clause( patent| views)?"),
+    ("bsd-3", "bsd 3 clause( clear| lbnl| attribution)?"),
+    ("bsd-4", "bsd 4 clause( uc)?"),
+    ("bsl-1.0", "bsl 1 0"),
+    ("busl-1.1", "busl 1 1"),
+    ("cc-by-2.0", "cc by 2 0"),
+    ("cc-by-2.5", "cc by 2 5"),
+    ("cc-by-3.0", "cc by 3 0"),
+    ("cc-by-4.0", "cc by 4 0"),
+    ("cc-by-nc", "cc by nc [1-4] [05]"),
+    ("cc-by-nc-nd", "cc by nc nd [1-4] [05]"),
+    ("cc-by-nc-sa", "cc by nc sa [1-4] [05]"),
+    ("cc-by-nd", "cc by nd [1-4] [05]"),
+    ("cc-by-sa", "cc by sa [1-4] [05]"),
+    ("cc0-1.0", "cc0 1 0"),
+    ("cddl-1.0", "cddl 1 0"),
+    ("cddl-1.1", "cddl 1 1"),
+    ("cecill", "cecill( b| c| [12] [01])"),
+    ("cpal-1.0", "cpal 1 0"),
+    ("cpl-1.0", "cpl 1 0"),
+    ("curl", "curl"),
+    ("ecl-2.0", "ecl 2 0"),
+    ("efl-2.0", "efl 2 0"),
+    ("elastic-2.0", "elastic 2 0"),
+    ("epl-1.0", "epl 1 0"),
+    ("epl-2.0", "epl 2 0"),
+    ("etalab-2.0", "etalab 2 0"),
+    ("eupl", "eupl 1 [012]"),
+    ("ftl", "ftl"),
+    ("gfdl", "gfdl 1 [123]( only| or later)?"),
+    ("gpl-1.0", "gpl 1 0( only| or later)?"),
+    ("gpl-2.0", "gpl 2 0( only| or later)?"),
+    ("gpl-3.0", "gpl 3 0( only| or later)?"),
+    ("hpnd", "hpnd"),
+    ("icu", "icu"),
+    ("ijg", "ijg"),
+    ("ipl-1.0", "ipl 1 0"),
+    ("isc", "isc"),
+    ("lgpl-2.0", "lgpl 2 0( only| or later)?"),
+    ("lgpl-2.1", "lgpl 2 1( only| or later)?"),
+    ("lgpl-3.0", "lgpl 3 0( only| or later)?"),
+    ("libpng-2.0", "libpng 2 0"),
+    ("lppl-1.3", "lppl 1 3[ac]"),
+    ("mit", "mit"),
+    ("mit-0", "mit 0"),
+    ("mpl-1.0", "mpl 1 0"),
+    ("mpl-1.1", "mpl 1 1"),
+    ("mpl-2.0", "mpl 2 0( no copyleft exception)?"),
+    ("ms-pl", "ms pl"),
+    ("ms-rl", "ms rl"),
+    ("mulan-2.0", "mulanpsl 2 0"),
+    ("ncsa", "ncsa"),
+    ("odbl-1.0", "odbl 1 0"),
+    ("odc-by", "odc by 1 0"),
+    ("ofl-1.1", "ofl 1 1( rfn| no rfn)?"),
+    ("ogl", "ogl uk [123] 0"),
+    ("openssl", "openssl"),
+    ("osl-3.0", "osl 3 0"),
+    ("pddl-1.0", "pddl 1 0"),
+    ("php-3", "php 3 01?"),
+    ("postgresql", "postgresql"),
+    ("psf-2", "(psf|python) 2 0"),
+    ("qpl-1.0", "qpl 1 0"),
+    ("ruby", "ruby"),
+    ("sspl-1.0", "sspl 1 0"),
+    ("unicode-3.0", "unicode 3 0"),
+    ("unlicense", "unlicense"),
+    ("upl-1.0", "upl 1 0"),
+    ("vim", "vim"),
+    ("w3c", "w3c"),
+    ("wtfpl", "wtfpl"),
+    ("x11", "x11"),
+    ("zlib", "zlib"),
+    ("zpl-2.1", "zpl 2 1"),
 )
 
 #: How a text puts itself under a licence; a licence name follows.
@@ -129,8 +258,18 @@ WORDING = (
 
 
 def rules() -> list[Rule]:
-    """Every rule: each licence name alone (level 2) and after each form of grant (level 1)."""
+    """Every rule.
+
+    A licence name counts alone (level 2, abbreviations 3) and more after a grant or
+    before "licensed" (level 1), as does an SPDX identifier behind its tag.
+    """
     named = [Rule(label, 2, keyword, name) for label, keyword, name in NAMES]
+    mentioned = [Rule(label, 3, keyword, name) for label, keyword, name in ABBREVIATIONS]
     granted = [Rule(label, 1, keyword, f"{grant} {name}")
-               for label, keyword, name in NAMES for grant in GRANTS]
-    return [*BASE, *(Rule(*w) for w in WORDING), *granted, *named]
+               for label, keyword, name in (*NAMES, *ABBREVIATIONS, *SHORT_NAMES) for grant in GRANTS]
+    short = dict.fromkeys((label, name) for label, _, name in (*ABBREVIATIONS, *SHORT_NAMES))
+    versioned = [(label, name) for label, keyword, name in NAMES if keyword in ("agpl", "gpl", "lgpl")]
+    licensed = [Rule(label, 1, word, f"{name} {word}")
+                for label, name in (*short, *versioned) for word in ("licensed", "licenced")]
+    tagged = [Rule(label, 1, "spdx license identifier", f"spdx license identifier {name}") for label, name in SPDX]
+    return [*BASE, *(Rule(*w) for w in WORDING), *granted, *licensed, *tagged, *named, *mentioned]

@@ -1,5 +1,8 @@
 import re
 
+import pytest
+
+from campuslens.llm import license_rules
 from campuslens.llm.license_rules import rules
 from campuslens.llm.license_scan import license_report, scan_licenses
 
@@ -52,3 +55,32 @@ def test_whole_table(spark, sf001):
         assert (r.first_word, r.last_word) == ((min(starts), max(starts)) if starts else (None, None))
         assert r.base_labels == ",".join(sorted({x for _, x in places}))
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
+
+
+def test_hundreds_of_patterns_are_written_out():
+    tables = ("NAMES", "ABBREVIATIONS", "SHORT_NAMES", "SPDX", "WORDING", "BASE")
+    assert sum(len(getattr(license_rules, t)) for t in tables) >= 200
+
+
+FORMS = {
+    "unversioned name": {
+        "Released under the BSD license": "bsd", "Licensed under the Apache License": "apache",
+        "the GNU Lesser General Public License": "lgpl", "Distributed under the MIT": "mit", "released under MIT": "mit"},
+    "abbreviation": {
+        "Licensed under the GNU GPL": "gpl", "LGPL v2.1": "lgpl-2.1", "AGPL-3.0": "agpl-3.0", "see the AGPL": "agpl",
+        "GPLv3": "gpl-3.0", "LGPL": "lgpl", "released under the GPL v2": "gpl-2.0"},
+    "name before licensed": {
+        "MIT licensed": "mit", "It is Apache 2.0 licensed.": "apache-2.0", "BSD-licensed code": "bsd",
+        "GPLv2 licensed": "gpl-2.0", "LGPL licenced": "lgpl"},
+    "SPDX identifier": {
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "// SPDX-License-Identifier: BSD-3-Clause": "bsd-3",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0"},
+    "none": {"Wir kommen mit dem Zug, licensed or not": None, "under the mitten": None, "an apache helicopter": None}}
+
+
+@pytest.mark.parametrize("form", FORMS)
+def test_short_statements(spark, form):
+    docs = spark.createDataFrame(list(FORMS[form].items()), "text string, label string")
+    for r in scan_licenses(docs).collect():
+        assert [p.label for p in r.detections] == ([r.label] if r.label else []), r.text
