@@ -24,6 +24,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -83,7 +84,7 @@ def _member(file: io.BufferedReader) -> tuple[bytes, Callable[[], bytes]]:
     if start[3] & 4 and start[12:14] == b"sl":
         data = start + file.read(struct.unpack("<I", start[16:20])[0] - 24)
         first = unpack.decompress(data, _FIRST)
-        return first, lambda: first + unpack.decompress(unpack.unconsumed_tail) + unpack.flush()
+        return first, cache(lambda: first + unpack.decompress(unpack.unconsumed_tail) + unpack.flush())
     whole = [unpack.decompress(start)]
     used = len(start)
     while not unpack.eof and (data := file.read(2**16)):

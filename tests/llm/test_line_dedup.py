@@ -1,4 +1,5 @@
 import hashlib
+import time
 from collections import defaultdict
 
 from campuslens.llm.line_dedup import drop_shared_lines, line_dedup_report
@@ -38,9 +39,22 @@ def test_odd_rows(spark):
             (None, shared), (2, f"other text\n{shared}"), (3, shared), (10, "x" * 100_000),
             (11, accented)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
-        "*", "7 as n_lines", "'clash' as keep_runs", "'clash' as id", "'clash' as line")
+        "*", "7 as n_lines", "'clash' as keep_runs", "'clash' as id", "'clash' as line",
+        "1 as _id", "2 as _hash", "3 as _at", "4 as row", "5 as dropped", "6 as text_hash")
     assert result(drop_shared_lines(docs)) == brute_force(rows)
     assert drop_shared_lines(docs.limit(0)).count() == 0
+    first = drop_shared_lines(docs).first()
+    assert (first._id, first._hash, first._at, first.row, first.dropped, first.text_hash) == (1, 2, 3, 4, 5, 6)
+
+
+def test_time_grows_with_the_lines_of_a_document(spark):
+    lines = [f"This is line number {i} of a long text" for i in range(50_000)]
+    rows = [(i, "\n".join(lines[i:])) for i in range(3)]
+    began = time.monotonic()
+    got = result(drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [(i, n, d) for i, n, d, _ in got] == [(0, 50_000, 49_998), (1, 49_999, 49_998), (2, 49_998, 0)]
+    assert got[0][3] == "\n".join(lines[:2])
+    assert time.monotonic() - began < 60
 
 
 def test_whole_table(spark, sf001):

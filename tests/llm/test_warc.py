@@ -30,6 +30,17 @@ def test_foreign_files_and_damaged_payloads():
     assert read(damaged, lambda row: row["type"] == "revisit") == []  # payloads not asked for are not unpacked
 
 
+@pytest.mark.parametrize("length", [4_000, 5_000, 100_000])
+def test_long_headers(length):
+    row = ROW | {"target_uri": "http://a.example/" + "x" * length}
+    packed = pack_record(row)
+    everything, nothing = (lambda r: True), (lambda r: r["type"] == "revisit")
+    for data in (packed, gzip.decompress(packed), gzip.compress(gzip.decompress(packed))):
+        read = lambda wanted: list(read_records(io.BufferedReader(io.BytesIO(data * 2)), wanted))
+        assert [(r["target_uri"], r["payload"]) for r in read(everything)] == [(row["target_uri"], row["payload"])] * 2
+        assert read(nothing) == []
+
+
 def test_round_trip_and_header_filters(spark, tmp_path):
     rows = [(i, f"http://h.example/{i % 3}", h) for i, h in enumerate([None, "", "<p>é</p>", "x" * 300_000, "<p>é</p>", "b"])]
     pages = spark.createDataFrame(rows + [(None, None, "b"), (5, "again", "b")], "page_id long, url string, html string")
