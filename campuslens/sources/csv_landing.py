@@ -1,77 +1,45 @@
 """Land raw `;`-separated CSV exports as the landed tables the jobs read.
 
-Input: CSV files with one header row, UTF-8 (with or without a byte-order mark)
-or Latin-1, fields separated by ``;`` and optionally quoted with ``"``.
+Input: CSV files with one header record, UTF-8 (with or without a byte-order mark)
+or Latin-1, fields separated by ``;``.  Quoted values may hold separators and line
+breaks; ``csv_records`` reads them in parallel.
 Output: the three landing tables, in the layout of the stored ones:
 
-* ``landed_files``: one row per file (file_id, path, kind, campaign_year,
+* ``landed_files``: one row per file, empty ones too (file_id, path, kind, campaign_year,
   declared_encoding, landed_at);
 * ``file_headers``: one row per header field (file_id, col_index, header);
-* the lines table: one row per data line (file_id, line_no, landed_at,
+* the lines table: one row per record after the header (file_id, line_no, landed_at,
   n_fields, then the bound text columns taken by position).
-
-Files are read with Spark's text source, which keeps each line's bytes as they
-are (and drops a leading UTF-8 byte-order mark), so a file whose lines are all
-valid UTF-8 is decoded as UTF-8 and any other file is decoded as Latin-1, which
-accepts every byte.  Line numbers follow the
-file order without a per-file sort: each scan split numbers its own rows, and
-the rows before a split are counted from the (small) table of split sizes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslens.sources.csv_records import read_csv_records
 from campuslens.sources.tables import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMNS
 
 # Positions of the bound columns in each kind of file, in the order of the
 # column lists of the landed tables.
 ADMISSION_POSITIONS = (0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 13, 15, 17, 18, 46, 76, 80, 86, 112)
 SURVEY_POSITIONS = (0, 2, 3, 6, 7, 8, 10, 11, 13, 16, 19, 20, 21, 22)
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "\u0000",
-                "emptyValue": ""}
-
-
-def _fields_schema(n: int) -> str:
-    return ", ".join(f"f{i} string" for i in range(n))
-
-
-def _numbered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every physical line with its file, its 0-based index in the file and its raw value."""
-    raw = (spark.read.text(list(paths))
-           .select("value", F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.col("_metadata.file_modification_time").alias("landed_at"),
-                   F.monotonically_increasing_id().alias("_mid")))
-    per_block = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    within = Window.partitionBy("path", "block").orderBy("_mid")
-    return (raw.withColumn("_rn", F.row_number().over(within))
-            .join(offsets.select("path", "block", "_offset"), ["path", "block"])
-            .select("path", "landed_at", "value",
-                    (F.col("_offset") + F.col("_rn") - 1).alias("line_index")))
 
 
-def _decoded(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines decoded per file (UTF-8 when every line is valid UTF-8, else Latin-1)."""
-    enc = lines.groupBy("path").agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
-    enc = enc.withColumn("declared_encoding",
-                         F.when(F.col("utf8"), "utf-8").otherwise("latin-1"))
-    j = lines.join(enc.select("path", "declared_encoding"), "path")
-    text = (F.when(F.col("declared_encoding") == "latin-1",
-                   F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
-            .otherwise(F.col("value")))
-    return j.withColumn("text", text), enc
+def bound_fields(kind: str) -> list[Column]:
+    """The text columns of a line of ``kind``, taken from ``fields`` by position; NULL beyond its last field."""
+    admissions = kind == "admissions"
+    names, positions = ((ADMISSION_TEXT_COLUMNS, ADMISSION_POSITIONS) if admissions
+                        else (SURVEY_TEXT_COLUMNS, SURVEY_POSITIONS))
+    return [F.get("fields", F.lit(p)).alias(n) for n, p in zip(names, positions)]
 
 
-def _n_fields(text: F.Column) -> F.Column:
-    """Number of ``;``-separated fields, quoted separators not counted."""
-    unquoted = F.regexp_replace(text, '"[^"]*"', "x")
-    return F.size(F.split(unquoted, ";"))
+def header_fields(records: DataFrame, id_col: str = "file_id") -> DataFrame:
+    """(file_id, col_index, header) from the header record of each file."""
+    return records.filter(F.col("line_no") == 0).select(
+        F.col(id_col).alias("file_id"), F.posexplode("fields").alias("col_index", "header"))
 
 
 def land_csv_files(spark: SparkSession, paths: Sequence[str], kind: str,
@@ -82,33 +50,14 @@ def land_csv_files(spark: SparkSession, paths: Sequence[str], kind: str,
     files carry their ``campaign_year``.  The lines table is keyed
     ``admission_lines`` or ``survey_lines`` accordingly.
     """
-    decoded, enc = _decoded(_numbered(spark, paths))
-    decoded = decoded.filter(F.col("text") != "")
-    files = (enc.join(decoded.groupBy("path").agg(F.min("landed_at").alias("landed_at")), "path")
-             .select(F.abs(F.xxhash64("path")).alias("file_id"), "path", F.lit(kind).alias("kind"),
-                     F.lit(campaign_year).cast("smallint").alias("campaign_year"),
-                     "declared_encoding", "landed_at"))
-    counted = decoded.withColumn("n_fields", _n_fields(F.col("text"))) \
-        .withColumn("file_id", F.abs(F.xxhash64("path")))
-    parsed = lambda rows, width: rows.withColumn(
-        "f", F.from_csv(F.col("text"), _fields_schema(width), _CSV_OPTIONS))
-    header = counted.filter(F.col("line_index") == 0)
-    width = header.agg(F.max("n_fields")).first()[0] or 1
-    header = parsed(header, width)
-    headers = (header.select("file_id", "n_fields", F.posexplode(F.array(
-        *[F.col(f"f.f{i}") for i in range(width)])).alias("col_index", "header"))
-        .filter(F.col("col_index") < F.col("n_fields"))
-        .select("file_id", "col_index", F.coalesce("header", F.lit("")).alias("header")))
-    if kind == "admissions":
-        names, positions, table = ADMISSION_TEXT_COLUMNS, ADMISSION_POSITIONS, "admission_lines"
-    else:
-        names, positions, table = SURVEY_TEXT_COLUMNS, SURVEY_POSITIONS, "survey_lines"
-    data = parsed(counted.filter(F.col("line_index") > 0), max(positions) + 1)
-    bound = [F.when(F.lit(p) < F.col("n_fields"), F.col(f"f.f{p}")).alias(n)
-             for n, p in zip(names, positions)]
-    lines = data.select("file_id", F.col("line_index").alias("line_no"), "landed_at", "n_fields",
-                        *bound)
-    return {"landed_files": files, "file_headers": headers, table: lines}
+    files, records = read_csv_records(spark, paths)
+    landed = files.select("file_id", "path", F.lit(kind).alias("kind"),
+                          F.lit(campaign_year).cast("smallint").alias("campaign_year"),
+                          F.col("encoding").alias("declared_encoding"), "landed_at")
+    lines = records.filter(F.col("line_no") > 0).join(files.select("file_id", "landed_at"), "file_id").select(
+        "file_id", "line_no", "landed_at", "n_fields", *bound_fields(kind))
+    table = "admission_lines" if kind == "admissions" else "survey_lines"
+    return {"landed_files": landed, "file_headers": header_fields(records), table: lines}
 
 
 def write_landing(spark: SparkSession, sources: Sequence[tuple[Sequence[str], str, int | None]],
