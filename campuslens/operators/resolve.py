@@ -97,12 +97,17 @@ def _patterns(names: DataFrame) -> DataFrame:
 
 
 def match_institutions(names: DataFrame, institutions: DataFrame) -> DataFrame:
-    """(survey_name, id_etab): smallest stored id whose name contains the name's pattern."""
-    ids = institutions.groupBy(F.lower("nom").alias("tid")).agg(F.min("id_etab").alias("id_etab"))
+    """(survey_name, id_etab): the first stored institution whose name contains the name's pattern.
+
+    First is the one with the smallest id, or where ``institutions`` has a column
+    ``created``, the one with the smallest value there; those with NULL are older.
+    """
+    order = ["created"] if "created" in institutions.columns else []
+    ids = institutions.groupBy(F.lower("nom").alias("tid")).agg(F.min(F.struct(*order, "id_etab")).alias("first"))
     pairs = containment_pairs(_patterns(names.select("survey_name")), ids.select("tid", F.col("tid").alias("text")))
-    best = pairs.join(ids, "tid").groupBy(F.col("pid").alias("pattern")).agg(F.min("id_etab").alias("id_etab"))
+    best = pairs.join(ids, "tid").groupBy(F.col("pid").alias("pattern")).agg(F.min("first").alias("first"))
     return (names.select("survey_name", name_pattern(F.col("survey_name")).alias("pattern"))
-            .join(best, "pattern", "left").select("survey_name", "id_etab"))
+            .join(best, "pattern", "left").select("survey_name", F.col("first.id_etab").alias("id_etab")))
 
 
 def absorb_new_names(names: DataFrame, max_rounds: int = 10000) -> DataFrame:

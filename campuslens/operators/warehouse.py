@@ -44,20 +44,18 @@ def programme_label(c: Column) -> Column:
     return F.substring(F.coalesce(c, F.lit(LABEL_DEFAULT)), 1, NAME_CHARS)
 
 
-def extract_institutions(lines: DataFrame, institutions: DataFrame) -> DataFrame:
-    """Stored institutions plus one per unseen code, described by its first line.
+def new_institutions(lines: DataFrame, institutions: DataFrame) -> DataFrame:
+    """One institution per code that is not stored, described by its first line, ``first_line``.
 
-    ``lines`` are staged admissions rows with a source order ``ord``.  Returns the
-    institutions table columns plus ``is_new``.
+    ``lines`` are staged admissions rows with a source order ``ord``.
     """
     first = lines.groupBy("uai").agg(F.min_by(F.struct(
-        "nom_etab", "ville", "dept_lib", "region", "academie", "filiere_agregee"), "ord").alias("f"))
-    new = first.join(institutions.select("uai"), "uai", "left_anti")
+        "nom_etab", "ville", "dept_lib", "region", "academie", "filiere_agregee", "ord"), "ord").alias("f"))
 
     def cut(c: str) -> Column:
         return F.substring(F.col(f"f.{c}"), 1, PLACE_CHARS)
 
-    new_rows = new.select(
+    return first.join(institutions.select("uai"), "uai", "left_anti").select(
         institution_id(F.col("uai")).alias("id_etab"),
         "uai",
         F.substring(F.coalesce(F.col("f.nom_etab"), F.lit("")), 1, NAME_CHARS).alias("nom"),
@@ -66,8 +64,13 @@ def extract_institutions(lines: DataFrame, institutions: DataFrame) -> DataFrame
         cut("region").alias("region"),
         cut("academie").alias("academie"),
         institution_type(F.col("f.nom_etab"), F.col("f.filiere_agregee")).alias("type_etab"),
-        F.lit(True).alias("is_new"))
-    return institutions.withColumn("is_new", F.lit(False)).unionByName(new_rows)
+        F.col("f.ord").alias("first_line"))
+
+
+def extract_institutions(lines: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Stored institutions plus the new ones of ``lines``, told apart by ``is_new``."""
+    new = new_institutions(lines, institutions).drop("first_line").withColumn("is_new", F.lit(True))
+    return institutions.withColumn("is_new", F.lit(False)).unionByName(new)
 
 
 def extract_programmes(lines: DataFrame, institutions: DataFrame, programmes: DataFrame,
@@ -108,19 +111,20 @@ def admission_winners(accepted: DataFrame) -> DataFrame:
             .select("uai", "libelle", "id_campagne", "m.*"))
 
 
-def upsert_facts(stored: DataFrame, winners: DataFrame, key: list[str], measures: list[str],
-                 id_col: str, kind: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def upsert_facts(stored: DataFrame, winners: DataFrame, key: list[str], id_col: str, kind: str,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored facts with the measures of ``key`` replaced by the winners, plus new winners.
 
-    ``winners`` carries ``key`` and ``measures``; measures listed in ``keep`` keep
+    ``winners`` carries ``key`` and the measures; measures listed in ``keep`` keep
     their stored value (NULL for a new fact).
     """
-    old = stored.select(id_col, *key, *keep)
-    replaced = (winners.join(old, key, "left")
-                .withColumn(id_col, F.coalesce(F.col(id_col), fact_id(kind, *[F.col(k) for k in key]))))
-    untouched = stored.join(winners.select(*key), key, "left_anti")
-    cols = [id_col, *key, *[m for m in stored.columns if m not in (id_col, *key)]]
-    return untouched.select(*cols).unionByName(replaced.select(*cols))
+    measures = [c for c in stored.columns if c not in (id_col, *key)]
+    new = winners.select(*key, F.struct(*[m for m in measures if m not in keep]).alias("new"))
+    now = {m: F.col(m) if m in keep else F.when(F.col("new").isNull(), F.col(m)).otherwise(F.col(f"new.{m}"))
+           for m in measures}
+    return stored.join(new, key, "full_outer").select(
+        F.coalesce(F.col(id_col), fact_id(kind, *[F.col(k) for k in key])).alias(id_col), *key,
+        *[value.alias(m) for m, value in now.items()])
 
 
 def table_volumes(spark, tables: dict[str, DataFrame | None]) -> DataFrame:

@@ -190,9 +190,9 @@ def campaign_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admission_source_order() -> F.Column:
-    """Source order of admissions lines: campaign year, then path, then line number."""
+    """Source order of admissions lines: campaign year, then path, file and line number."""
     return F.struct(F.coalesce(F.col("campaign_year"), F.lit(32767)).alias("y"),
-                    F.col("path"), F.col("line_no"))
+                    F.col("path"), F.col("file_id"), F.col("line_no"))
 
 
 def _staged_with_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """Warehouse loads: reset, admissions, surveys, the full run, volumes, audits and deletes.
 
-A warehouse is a mapping from table name to a Parquet path.  A load reads the
-tables it changes, writes their new state below a fresh run folder and returns
-the new mapping, in which unchanged tables keep their old path.  Nothing is
-overwritten in place, so a stopped run leaves the stored warehouse intact and
-rerunning it from the same inputs writes the same tables again.
+A load reads the tables it changes, writes their new state below a fresh run folder and
+returns the resulting ``Warehouse``, in which all other tables, and the facts of campaigns
+without new lines, keep their files.  A load that is given a ``warehouse_dir`` builds on the
+state registered there and registers its own when it is complete.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from campuslens.operators import staging as st
 from campuslens.operators import warehouse as wh
 from campuslens.operators.resolve import nearest_campaigns
 from campuslens.operators.validation import stored_counts, stored_pct, validate_admissions, validate_surveys
-from campuslens.plans.ingest import admission_source_order
+from campuslens.plans.ingest import admission_source_order, guarded_files
 from campuslens.plans.resolution import (
     created_institutions,
     decide_new_names,
@@ -27,9 +27,9 @@ from campuslens.plans.resolution import (
     match_names,
     survey_source_order,
 )
-from campuslens.session import new_run_dir
+from campuslens.session import new_run_dir, shared_root, written
 from campuslens.sources import WAREHOUSE_TABLES, read_lines, read_table
-from campuslens.sources.tables import table_path
+from campuslens.sources.warehouse_state import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +37,52 @@ DEFAULT_YEARS = (2021, 2022, 2023)
 MIN_SURVEY_YEAR = 2010
 
 
-@dataclass
-class Warehouse:
-    """Paths of the six warehouse tables, plus reports written by the last load."""
+def _write(df: DataFrame, path: str) -> str:
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
-    paths: dict[str, str]
-    reports: dict[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def at(cls, data_dir: str) -> "Warehouse":
-        return cls({t: table_path(data_dir, t) for t in WAREHOUSE_TABLES})
+def _facts_after(spark: SparkSession, warehouse: Warehouse, name: str, winners: DataFrame, out_dir: str,
+                 **how) -> dict[int, str]:
+    """Upsert ``winners`` into the facts ``name``; the folder of each campaign afterwards.
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.paths[name])
+    Only campaigns with winners are read and written, once the facts are kept by campaign.
+    """
+    winners = written(winners, f"{out_dir}/{name}_winners")
+    touched = [r.id_campagne for r in winners.select("id_campagne").distinct().collect()]
+    parts = warehouse.parts.get(name)
+    stored = warehouse.read(spark, name, None if parts is None else touched)
+    if parts is None:
+        touched = [r.id_campagne for r in stored.select("id_campagne").union(
+            winners.select("id_campagne")).distinct().collect()]
+    if touched:
+        facts = wh.upsert_facts(stored, winners, ["id_form", "id_campagne"], **how)
+        facts.withColumn("campaign", F.col("id_campagne")).write.mode("errorifexists").partitionBy(
+            "campaign").parquet(f"{out_dir}/{name}")
+    return (parts or {}) | {c: f"{out_dir}/{name}/campaign={c}" for c in touched}
+
+
+def _noted(spark: SparkSession, warehouse: Warehouse, new: DataFrame, major: str, out_dir: str) -> str:
+    """Add to the notes of when institutions came in those of this load; the path of all notes.
+
+    ``new`` has (id_etab, first_line), the source order of the line that brought it in;
+    ``major`` is the first field of that order.
+    """
+    line = F.col("first_line")
+    notes = new.select("id_etab", F.struct(
+        F.lit(warehouse.loads + 1).alias("load_no"), line[major].cast("int").alias("major"),
+        line["path"].alias("path"), line["file_id"].alias("file_id"), line["line_no"].alias("line_no")).alias("created"))
+    if warehouse.created:
+        notes = spark.read.parquet(warehouse.created).unionByName(notes)
+    return _write(notes, f"{out_dir}/created")
 
 
-def _write(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def _in_order(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The institutions, with the line that brought each in where loads have noted it."""
+    institutions = warehouse.read(spark, "institutions")
+    if warehouse.created is None:
+        return institutions
+    return institutions.join(spark.read.parquet(warehouse.created), "id_etab", "left")
 
 
 def reset_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Warehouse:
@@ -64,17 +92,23 @@ def reset_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Warehouse:
         given = read_table(spark, data_dir, name)
         rows = given if name in ("study_fields", "campaigns") else given.limit(0)
         paths[name] = _write(rows, f"{out_dir}/{name}")
-    return Warehouse(paths)
+    return Warehouse(paths, parts={"admission_stats": {}, "outcome_stats": {}})
+
+
+def default_warehouse_dir(spark: SparkSession) -> str:
+    """The shared warehouse folder of a session, for resets and rebuilds that are given none."""
+    return f"{shared_root(spark)}/campuslens/warehouse"
 
 
-def reset_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reset_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Create the six warehouse tables empty, seed fields and campaigns; report their volumes.
 
-    Each run writes a new warehouse folder below ``out_dir``, so it can be repeated
-    there, also after a stop halfway; nothing of an earlier run is touched.
+    The new tables replace those of earlier loads and resets in ``warehouse_dir``, or in the
+    session's shared warehouse folder.  Only complete tables do; the files of earlier ones
+    are left for whoever still reads them.
     """
-    out_dir = new_run_dir(spark, "reset_warehouse", out_dir)
-    w = reset_tables(spark, data_dir, out_dir)
+    folder = warehouse_dir or default_warehouse_dir(spark)
+    w = reset_tables(spark, data_dir, new_run_dir(spark, "reset_warehouse", folder)).register(spark, folder)
     return wh.table_volumes(spark, {t: w.read(spark, t) for t in WAREHOUSE_TABLES})
 
 
@@ -109,8 +143,10 @@ def load_checked_lines(spark: SparkSession, checked: DataFrame, warehouse: Wareh
     ``checked`` are validated staged lines with ``ord`` and ``id_campagne``.  Only the first
     line of each programme and its last accepted one per campaign have any effect.
     """
-    institutions = wh.extract_institutions(checked, warehouse.read(spark, "institutions"))
-    inst_path = _write(institutions.drop("is_new"), f"{out_dir}/institutions")
+    stored = warehouse.read(spark, "institutions")
+    new = written(wh.new_institutions(checked, stored), f"{out_dir}/new_institutions")
+    created = _noted(spark, warehouse, new, "y", out_dir)
+    inst_path = _write(stored.unionByName(new.drop("first_line")), f"{out_dir}/institutions")
     institutions = spark.read.parquet(inst_path)
     programmes = wh.extract_programmes(checked, institutions, warehouse.read(spark, "programmes"),
                                        warehouse.read(spark, "study_fields"))
@@ -122,12 +158,10 @@ def load_checked_lines(spark: SparkSession, checked: DataFrame, warehouse: Wareh
         "uai", "libelle", "id_form")
     winners = (wh.admission_winners(checked.filter(F.col("accepted")))
                .join(keys, ["uai", "libelle"]).drop("uai", "libelle"))
-    facts = wh.upsert_facts(warehouse.read(spark, "admission_stats"), winners,
-                            ["id_form", "id_campagne"],
-                            list(wh.ADMISSION_FACT_COUNTS + wh.ADMISSION_FACT_PCTS), "id_ps", "admission")
-    facts_path = _write(facts, f"{out_dir}/admission_stats")
-    return Warehouse(dict(warehouse.paths, institutions=inst_path, programmes=prog_path,
-                          admission_stats=facts_path))
+    facts = _facts_after(spark, warehouse, "admission_stats", winners, out_dir, id_col="id_ps", kind="admission")
+    return warehouse.after_load(
+        paths=warehouse.paths | {"institutions": inst_path, "programmes": prog_path}, reports={},
+        parts=warehouse.parts | {"admission_stats": facts}, created=created)
 
 
 def run_admissions_load(spark: SparkSession, data_dir: str, years, warehouse: Warehouse,
@@ -189,36 +223,57 @@ def admission_facts_view(spark: SparkSession, warehouse: Warehouse, annee: int |
 
 def load_admissions(spark: SparkSession, data_dir: str, annee: int = 2023,
                     warehouse_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Load one campaign's admission lines; return that campaign's facts after the load."""
-    out_dir = new_run_dir(spark, "load_admissions", out_dir)
-    stored = Warehouse.at(warehouse_dir or data_dir)
-    result = run_admissions_load(spark, data_dir, [annee], stored, out_dir)
-    return admission_facts_view(spark, result.warehouse, annee)
+    """Load one campaign's admission lines; return that campaign's facts after the load.
+
+    With a ``warehouse_dir`` the load builds on the warehouse there and replaces it;
+    otherwise it starts from the tables in ``data_dir`` and leaves them as they are.
+    """
+    out_dir = new_run_dir(spark, "load_admissions", out_dir or warehouse_dir)
+    stored = Warehouse.current(spark, warehouse_dir or data_dir)
+    result = run_admissions_load(spark, data_dir, [annee], stored, out_dir).warehouse
+    if warehouse_dir:
+        result.register(spark, warehouse_dir)
+    return admission_facts_view(spark, result, annee)
 
 
 # ---------------------------------------------------------------- surveys
 
 
-def run_survey_load(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+@dataclass
+class SurveyLanding:
+    """Landed survey files, their header fields and their lines."""
+
+    files: DataFrame
+    headers: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str) -> "SurveyLanding":
+        return cls(read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "file_headers"),
+                   read_lines(spark, data_dir, "survey_lines"))
+
+
+def run_survey_load(spark: SparkSession, landing: SurveyLanding, warehouse: Warehouse,
                     out_dir: str) -> Warehouse:
     """Load master then licence survey lines from 2010 into ``warehouse``; write the new state."""
-    files = read_table(spark, data_dir, "landed_files")
-    headers = read_table(spark, data_dir, "file_headers")
-    staged = (st.stage_survey_rows(read_lines(spark, data_dir, "survey_lines"), files, headers)
+    files, headers = landing.files, landing.headers
+    staged = (st.stage_survey_rows(landing.lines, files, headers)
               .join(st.file_side(files.select("file_id", "kind", "path"), files), "file_id")
               .withColumn("ord", survey_source_order()))
     staged_path = _write(staged, f"{out_dir}/staged_lines")
     staged = spark.read.parquet(staged_path)
 
+    matches = match_names(staged, _in_order(spark, warehouse))
+    decisions = written(decide_new_names(staged, matches), f"{out_dir}/new_names")
+    # Lines before 2010 bring in nothing, but their names may absorb later ones.
+    firsts = staged.filter(F.col("annee") >= MIN_SURVEY_YEAR).join(
+        decisions.select(F.col("survey_name").alias("nom_etab"), "resolved_name"), "nom_etab").groupBy(
+        F.col("resolved_name").alias("nom")).agg(F.min("ord").alias("first_line"))
+    created = written(created_institutions(decisions).join(firsts, "nom"), f"{out_dir}/created_institutions")
+    notes = _noted(spark, warehouse, created, "k", out_dir)
     institutions = warehouse.read(spark, "institutions")
-    matches = match_names(staged, institutions)
-    decisions = decide_new_names(staged, matches)
-    created_path = _write(created_institutions(decisions), f"{out_dir}/created_institutions")
-    created = spark.read.parquet(created_path)
-    inst_path = _write(institutions.unionByName(created.join(institutions.select("uai"), "uai",
-                                                              "left_anti")),
-                       f"{out_dir}/institutions")
-    institutions = spark.read.parquet(inst_path)
+    inst_path = _write(institutions.unionByName(created.select(*institutions.columns).join(
+        institutions.select("uai"), "uai", "left_anti")), f"{out_dir}/institutions")
     names = (matches.join(decisions.select("survey_name", "resolved_name"), "survey_name", "left")
              .join(created.select(F.col("nom").alias("resolved_name"),
                                   F.col("id_etab").alias("created_id")), "resolved_name", "left")
@@ -254,10 +309,8 @@ def run_survey_load(spark: SparkSession, data_dir: str, warehouse: Warehouse,
              .join(programmes.select("id_form", "id_etab", "libelle"), ["id_etab", "libelle"]))
     winners = (keyed.withColumn("m", measures).groupBy("id_form", "id_campagne")
                .agg(F.max_by("m", "ord").alias("m")).select("id_form", "id_campagne", "m.*"))
-    facts = wh.upsert_facts(warehouse.read(spark, "outcome_stats"), winners,
-                            ["id_form", "id_campagne"], list(wh.OUTCOME_FACT_MEASURES), "id_ins",
-                            "outcome", keep=("pct_cdi",))
-    facts_path = _write(facts, f"{out_dir}/outcome_stats")
+    facts = _facts_after(spark, warehouse, "outcome_stats", winners, out_dir, id_col="id_ins", kind="outcome",
+                         keep=("pct_cdi",))
 
     counters = (validate_surveys(staged).groupBy("file_id", "path")
                 .agg(F.count_if(F.col("accepted")).alias("ok"),
@@ -265,9 +318,10 @@ def run_survey_load(spark: SparkSession, data_dir: str, warehouse: Warehouse,
     counters_path = _write(counters, f"{out_dir}/counters")
     for row in spark.read.parquet(counters_path).toLocalIterator():
         log.info("survey %s: ok %s, ko %s", row.path, row.ok, row.ko)
-    paths = dict(warehouse.paths, institutions=inst_path, programmes=prog_path,
-                 outcome_stats=facts_path)
-    return Warehouse(paths, {"counters": counters_path, "created_institutions": created_path})
+    return warehouse.after_load(
+        paths=warehouse.paths | {"institutions": inst_path, "programmes": prog_path},
+        reports={"counters": counters_path, "created_institutions": f"{out_dir}/created_institutions"},
+        parts=warehouse.parts | {"outcome_stats": facts}, created=notes)
 
 
 def outcome_facts_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -282,13 +336,24 @@ def outcome_facts_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def load_surveys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
-    """Load the graduate surveys; return every outcome fact after the load."""
-    out_dir = new_run_dir(spark, "load_surveys", out_dir)
-    result = run_survey_load(spark, data_dir, Warehouse.at(warehouse_dir or data_dir), out_dir)
-    return _survey_view(spark, result)
+    """Load the graduate surveys; return every outcome fact after the load.
+
+    ``warehouse_dir`` is used as by ``load_admissions``.
+    """
+    return load_survey_landing(spark, SurveyLanding.at(spark, data_dir), data_dir, warehouse_dir,
+                               new_run_dir(spark, "load_surveys", out_dir or warehouse_dir))
 
 
-def _survey_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+def load_survey_landing(spark: SparkSession, landing: SurveyLanding, data_dir: str, warehouse_dir: str | None,
+                        run_dir: str) -> DataFrame:
+    """Load the surveys of ``landing`` as ``load_surveys`` does, writing below ``run_dir``."""
+    result = run_survey_load(spark, landing, Warehouse.current(spark, warehouse_dir or data_dir), run_dir)
+    if warehouse_dir:
+        result.register(spark, warehouse_dir)
+    return survey_view(spark, result)
+
+
+def survey_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Outcome facts; an institution created by this load is named by its survey name."""
     view = outcome_facts_view(spark, warehouse)
     created = spark.read.parquet(warehouse.reports["created_institutions"]).select(
@@ -305,10 +370,10 @@ def run_full_load(spark: SparkSession, data_dir: str, reset: bool = False, years
                   out_dir: str | None = None) -> Warehouse:
     """Reset or keep the warehouse, load admissions of ``years``, then surveys; the new state."""
     out_dir = new_run_dir(spark, "load_warehouse_full", out_dir)
-    warehouse = reset_tables(spark, data_dir, f"{out_dir}/reset") if reset else Warehouse.at(data_dir)
+    warehouse = reset_tables(spark, data_dir, f"{out_dir}/reset") if reset else Warehouse.current(spark, data_dir)
     warehouse = run_admissions_load(spark, data_dir, list(years), warehouse,
                                     f"{out_dir}/admissions").warehouse
-    return run_survey_load(spark, data_dir, warehouse, f"{out_dir}/surveys")
+    return run_survey_load(spark, SurveyLanding.at(spark, data_dir), warehouse, f"{out_dir}/surveys")
 
 
 def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
@@ -318,6 +383,35 @@ def load_warehouse_full(spark: SparkSession, data_dir: str, reset: bool = False,
     return wh.table_volumes(spark, {t: warehouse.read(spark, t) for t in WAREHOUSE_TABLES})
 
 
+GROWING_TABLES = ("institutions", "programmes", "admission_stats", "outcome_stats")
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Reset the warehouse, load each campaign in turn and then the surveys; how the tables grow.
+
+    Each load builds on the tables that the one before it registered in ``warehouse_dir``, or
+    in the session's shared warehouse folder.  Files that the loads cannot read are logged and
+    skipped; their counters of accepted and rejected lines per file are logged and written.
+    """
+    folder = warehouse_dir or default_warehouse_dir(spark)
+    run = new_run_dir(spark, "rebuild_warehouse", folder)
+    for row in guarded_files(spark, data_dir).filter(~F.col("accepted")).toLocalIterator():
+        log.warning("skipping landed file %s (%s): %s", row.file_id, row.path, row.reason)
+    warehouse = reset_tables(spark, data_dir, f"{run}/load=0").register(spark, folder)
+    # Constraints allow one campaign a year between 2018 and 2030.
+    years = sorted({r.annee for r in warehouse.read(spark, "campaigns").select("annee").dropna().collect()})
+    counts = []
+    for load_no, year in enumerate([None, *years, "surveys"]):
+        if year == "surveys":
+            warehouse = run_survey_load(spark, SurveyLanding.at(spark, data_dir), warehouse, f"{run}/load={load_no}")
+        elif year is not None:
+            warehouse = run_admissions_load(spark, data_dir, [year], warehouse, f"{run}/load={load_no}").warehouse
+        warehouse.register(spark, folder)
+        counts.append(wh.table_volumes(spark, {t: warehouse.read(spark, t) for t in GROWING_TABLES}).select(
+            F.lit(load_no).alias("load_no"), "table_name", "row_count"))
+    return written(reduce(DataFrame.unionByName, counts), f"{run}/growth")
+
+
 # ---------------------------------------------------------------- dimensions alone
 
 

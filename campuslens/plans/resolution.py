@@ -23,9 +23,12 @@ MIN_SURVEY_YEAR = 2010
 
 
 def survey_source_order() -> F.Column:
-    """Source order of survey lines: master files first, then path, then line number."""
+    """Source order of survey lines: master files first, then path, then line number.
+
+    Files of one kind and path follow each other by id.
+    """
     return F.struct(F.when(F.col("kind") == "survey_master", 0).otherwise(1).alias("k"),
-                    F.col("path"), F.col("line_no"))
+                    F.col("path"), F.col("file_id"), F.col("line_no"))
 
 
 def ordered_survey_lines(spark: SparkSession, data_dir: str) -> DataFrame:

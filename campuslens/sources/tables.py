@@ -7,7 +7,8 @@ Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 # The bound text columns of an admissions line, in file position order
 # (positions 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11, 13, 15, 17, 18, 46, 76, 80, 86, 112).
@@ -34,9 +35,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# What a load registers; see ``warehouse_state``.
+STATES = ("registered_ns long, loads int, paths map<string,string>, parts map<string,map<long,string>>, "
+          "created string")
+
+
+def registered_state(spark: SparkSession, folder: str) -> Row | None:
+    """The warehouse state registered last in ``folder``, or None if loads registered none there."""
+    try:
+        states = spark.read.schema(STATES).parquet(f"{folder.rstrip('/')}/warehouse_states")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return states.orderBy("registered_ns", ascending=False).first()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily read table ``name`` stored below ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Lazily read table ``name`` stored below ``data_dir``.
+
+    Where loads keep a warehouse in that folder, its tables are those of the last load.
+    """
+    state = registered_state(spark, data_dir) if name in WAREHOUSE_TABLES else None
+    if state is None:
+        return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(*((state.parts.get(name) or {}).values() or [state.paths[name]]))
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from campuslens.plans import load as L
 from campuslens.plans import reference_sql
+from campuslens.plans.admissions import selectivity_ranking
+from campuslens.sources import read_table
 from tests.oracle import assert_same_rows
 
 
@@ -86,6 +88,39 @@ def test_a_full_load_from_empty_tables_breaks_no_constraint(spark, sf001, tmp_pa
 
 
 def test_a_reset_can_be_repeated_in_one_folder(spark, sf0001, tmp_path):
-    one, two = (sorted(map(tuple, L.reset_warehouse(spark, sf0001, out_dir=str(tmp_path)).collect()))
+    one, two = (sorted(map(tuple, L.reset_warehouse(spark, sf0001, str(tmp_path)).collect()))
                 for _ in range(2))
     assert one == two
+
+
+def test_loads_build_on_each_other_and_on_the_last_complete_state(spark, sf001, tmp_path):
+    folder = str(tmp_path / "warehouse")
+    L.reset_warehouse(spark, sf001, folder)
+    first = L.load_admissions(spark, sf001, 2021, folder).count()
+    before = L.Warehouse.current(spark, folder)
+    second = L.load_admissions(spark, sf001, 2022, folder).count()
+    after = L.Warehouse.current(spark, folder)
+    assert first and second and after.loads == 2
+    stats = after.parts["admission_stats"]
+    assert len(stats) == 2 and before.parts["admission_stats"].items() <= stats.items()
+    assert read_table(spark, folder, "admission_stats").count() == first + second
+    assert selectivity_ranking(spark, folder, 2022).count() > 0
+    # A load that stops halfway has registered nothing.
+    L.run_admissions_load(spark, sf001, [2023], after, str(tmp_path / "stopped"))
+    assert L.Warehouse.current(spark, folder).parts == after.parts
+    L.reset_warehouse(spark, sf001, folder)
+    assert {r.row_count for r in L.table_volumes(spark, folder).filter("table_name like '%_stats'").collect()} == {0}
+
+
+def test_a_rebuild_grows_the_tables_load_by_load(spark, sf001, tmp_path):
+    folder = str(tmp_path / "warehouse")
+    rows = {(r.load_no, r.table_name): r.row_count for r in L.rebuild_warehouse(spark, sf001, folder).collect()}
+    assert len(rows) == 5 * 4 and {rows[0, t] for t in L.GROWING_TABLES} == {0}
+    for t in L.GROWING_TABLES:
+        counts = [rows[n, t] for n in range(5)]
+        assert counts == sorted(counts) and counts[-1] > 0, t
+    for year in (2021, 2022, 2023):
+        L.load_admissions(spark, sf001, year, folder)
+    L.load_surveys(spark, sf001, folder)
+    now = L.Warehouse.current(spark, folder)
+    assert {t: now.read(spark, t).count() for t in L.GROWING_TABLES} == {t: rows[4, t] for t in L.GROWING_TABLES}
