@@ -60,20 +60,23 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows, _FIELDS)
 
 
-def land_raw_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The records (export_id, line_no, n_fields, fields) of all downloaded files.
+def land_exports(exports: DataFrame, run: str) -> DataFrame:
+    """The records of ``exports`` (export_id, path, content); writes three tables below ``run``.
 
-    Writes three tables into a new folder: ``files`` lists every file with its
-    encoding, empty ones too; ``headers`` has one row per header field; ``records``
-    holds what is returned, line 0 being the header.
+    ``files`` lists every file with its encoding, empty ones too; ``headers`` has one row per
+    header field; ``records`` holds what is returned, line 0 being the header.
     """
-    run = new_run_dir(spark, "land_raw_exports", out_dir)
-    exports = read_table(spark, data_dir, "raw_exports").withColumn("encoding", file_encoding(F.col("content")))
+    exports = exports.withColumn("encoding", file_encoding(F.col("content")))
     written(exports.select("export_id", "path", "encoding", F.octet_length("content").alias("bytes")), f"{run}/files")
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = exports.sparkSession.sparkContext.defaultParallelism
     spread = exports.select("export_id", "encoding", "content").repartition(4 * tasks, "export_id")
     records = written(spread.mapInArrow(_records, "export_id long, line_no long, n_fields int, fields array<string>"),
                       f"{run}/records")
     written(records.filter(F.col("line_no") == 0).select(
         "export_id", F.posexplode("fields").alias("col_index", "header")), f"{run}/headers")
     return records
+
+
+def land_raw_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records (export_id, line_no, n_fields, fields) of all downloaded files, written as ``land_exports`` says."""
+    return land_exports(read_table(spark, data_dir, "raw_exports"), new_run_dir(spark, "land_raw_exports", out_dir))
