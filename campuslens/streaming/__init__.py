@@ -6,9 +6,9 @@ through ``foreachBatch`` into per-batch folders named by the batch id.  A batch
 replayed after a failure carries the same id and the same input, and it
 overwrites its own folder, so the output holds every line exactly once.
 
-Copies of a line, however late they come, are recognised by the keys that earlier
-batches have written; a replayed batch leaves its own folder out of account.  No
-line is dropped for its age.  With ``available_now=False`` a job goes on running and
+Copies of a line, however late they come, are recognised by the line keys that the
+stream keeps as state in RocksDB, so a batch costs the same however much has landed
+before it.  No line is dropped for its age.  With ``available_now=False`` a job goes on running and
 returns its query, which can be stopped.
 """
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from campuslens.operators import staging as st
@@ -14,38 +17,52 @@ from campuslens.operators.validation import validate_admissions
 from campuslens.sources import read_table
 
 LINE_KEY = ("file_id", "line_no")
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                    max_files_per_trigger: int) -> DataFrame:
+                   max_files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir))
 
 
+def new_lines(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
+    """The landed lines without copies, however late these come: their keys are kept as state."""
+    return landing_stream(spark, landing_dir, schema, max_files_per_trigger).dropDuplicates(list(LINE_KEY))
+
+
 def run_stream(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
                available_now: bool) -> StreamingQuery | None:
-    """Start the stream; None once it has read all that has landed, else the running query."""
+    """Start the stream; None once it has read all that has landed, else the running query.
+
+    State is kept in RocksDB, on disk and with changes only in each checkpoint, so a batch
+    costs what its own lines cost.
+    """
     writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    conf = df.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    try:
+        for name, value in STATE_STORE.items():
+            conf.set(name, value)
+        query = writer.start()  # takes the settings over
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     if not available_now:
-        return writer.trigger(processingTime="30 seconds").start()
-    writer.trigger(availableNow=True).start().awaitTermination()
+        return query
+    query.awaitTermination()
     return None
 
 
-def _earlier(batch: DataFrame, out_dir: str, batch_id: int, columns: str) -> DataFrame:
-    """``columns`` of the rows that batches before this one have written."""
-    if batch_id == 0:
-        return batch.sparkSession.createDataFrame([], columns)
-    rows = batch.sparkSession.read.schema(f"{columns}, batch_id long").parquet(out_dir)
-    return rows.filter(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def unseen_writer(out_dir: str, partition_by: str | None = None):
-    """Writes each line once: copies go, within the batch and against all earlier batches."""
+def batch_writer(out_dir: str, partition_by: str | None = None) -> Callable[[DataFrame, int], None]:
+    """Writes each batch into a folder of its own, which a replay of the batch replaces."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        known = _earlier(batch, out_dir, batch_id, "file_id long, line_no long")
-        new = batch.dropDuplicates(list(LINE_KEY)).join(known, list(LINE_KEY), "left_anti")
-        w = new.write.mode("overwrite")
+        w = batch.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(f"{out_dir}/batch_id={batch_id}")
@@ -68,10 +85,10 @@ def stream_stage_admission_lines(spark: SparkSession, landing_dir: str, data_dir
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     schema = schema_of(spark, landing_dir, schema)
-    lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    lines = new_lines(spark, landing_dir, schema, max_files_per_trigger)
     classified = st.classify_admission_lines(lines, files, headers, dedupe=False).withColumn(
         "outcome", F.when(F.size("failed") == 0, "staged").otherwise("quarantined"))
-    if query := run_stream(classified, unseen_writer(f"{out_dir}/staged", "outcome"), checkpoint_dir,
+    if query := run_stream(classified, batch_writer(f"{out_dir}/staged", "outcome"), checkpoint_dir,
                      available_now):
         return query
     written = spark.read.parquet(f"{out_dir}/staged")
@@ -86,10 +103,10 @@ def stream_stage_survey_lines(spark: SparkSession, landing_dir: str, data_dir: s
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     schema = schema_of(spark, landing_dir, schema)
-    lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    lines = new_lines(spark, landing_dir, schema, max_files_per_trigger)
     typed = st.typed_survey_lines(lines, files, headers, dedupe=False)
     staged = typed.filter(F.col("in_horizon")).select(*st.STAGED_SURVEY_COLUMNS)
-    if query := run_stream(staged, unseen_writer(f"{out_dir}/staged"), checkpoint_dir, available_now):
+    if query := run_stream(staged, batch_writer(f"{out_dir}/staged"), checkpoint_dir, available_now):
         return query
     return spark.read.parquet(f"{out_dir}/staged").select(*st.STAGED_SURVEY_COLUMNS)
 
@@ -102,10 +119,10 @@ def stream_load_counters(spark: SparkSession, landing_dir: str, data_dir: str, o
     files = read_table(spark, data_dir, "landed_files")
     headers = read_table(spark, data_dir, "file_headers")
     schema = schema_of(spark, landing_dir, schema)
-    lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    lines = new_lines(spark, landing_dir, schema, max_files_per_trigger)
     staged = st.staged_admissions(st.classify_admission_lines(lines, files, headers, dedupe=False))
     checked = validate_admissions(staged).select(*LINE_KEY, "accepted")
-    if query := run_stream(checked, unseen_writer(f"{out_dir}/lines"), checkpoint_dir, available_now):
+    if query := run_stream(checked, batch_writer(f"{out_dir}/lines"), checkpoint_dir, available_now):
         return query
     totals = spark.read.parquet(f"{out_dir}/lines").groupBy("file_id").agg(
         F.count_if("accepted").alias("ok"), F.count_if(~F.col("accepted")).alias("ko"))
@@ -139,6 +156,20 @@ def stream_landing_volume(spark: SparkSession, admissions_dir: str, surveys_dir:
                                                  F.count(F.lit(1)).alias("files"))
 
 
+_FIRST_LINE = "landed_us long, file_id long, line_no long"
+
+
+def _earliest(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest line of a code, if no earlier one is known."""
+    known = first = state.get if state.exists else None
+    for frame in frames:
+        lines = frame[["landed_us", "file_id", "line_no"]].itertuples(index=False, name=None)
+        first = min(lines if first is None else chain([first], lines))
+    if first != known:
+        state.update(first)
+        yield pd.DataFrame([(*key, *first)], columns=["uai", "landed_us", "file_id", "line_no"])
+
+
 def stream_first_seen_institutions(spark: SparkSession, landing_dir: str, data_dir: str,
                                    out_dir: str, checkpoint_dir: str,
                                    schema: StructType | None = None,
@@ -153,25 +184,17 @@ def stream_first_seen_institutions(spark: SparkSession, landing_dir: str, data_d
     headers = read_table(spark, data_dir, "file_headers")
     schema = schema_of(spark, landing_dir, schema)
     lines = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
-    staged = (st.classify_admission_lines(lines, files, headers, dedupe=False)
-              .filter(F.size("failed") == 0).select("uai", "landed_at", "file_id", "line_no"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy("uai").agg(
-            F.min(F.struct("landed_at", "file_id", "line_no")).alias("first"))
-        known = _earlier(batch, f"{out_dir}/codes", batch_id, "uai string, first struct<"
-                         "landed_at:timestamp,file_id:long,line_no:long>").groupBy("uai").agg(
-            F.min("first").alias("known"))
-        (new.join(known, "uai", "left").filter(F.col("known").isNull() | (F.col("first") < F.col("known")))
-         .drop("known").write.mode("overwrite").parquet(f"{out_dir}/codes/batch_id={batch_id}"))
-
-    if query := run_stream(staged, sink, checkpoint_dir, available_now):
+    staged = (st.classify_admission_lines(lines, files, headers, dedupe=False).filter(F.size("failed") == 0)
+              .select("uai", F.unix_micros("landed_at").alias("landed_us"), "file_id", "line_no"))
+    seen = staged.groupBy("uai").applyInPandasWithState(
+        _earliest, f"uai string, {_FIRST_LINE}", _FIRST_LINE, "append", GroupStateTimeout.NoTimeout)
+    if query := run_stream(seen, batch_writer(f"{out_dir}/codes"), checkpoint_dir, available_now):
         return query
     first = (spark.read.parquet(f"{out_dir}/codes").groupBy("uai")
-             .agg(F.min("first").alias("first")))
+             .agg(F.min(F.struct("landed_us", "file_id", "line_no")).alias("first")))
     stored = read_table(spark, data_dir, "institutions").select("uai").distinct().withColumn(
         "is_stored", F.lit(True))
     return (first.join(stored, "uai", "left").select(
-        "uai", F.col("first.landed_at").alias("first_landed_at"),
+        "uai", F.timestamp_micros("first.landed_us").alias("first_landed_at"),
         F.col("first.file_id").alias("first_file_id"), F.col("first.line_no").alias("first_line_no"),
         F.coalesce("is_stored", F.lit(False)).alias("is_stored")))
