@@ -46,7 +46,7 @@ def _distinct_lines(spark: SparkSession, data_dir: str, table: str,
     return read_lines(spark, data_dir, table).distinct().join(files, "file_id", "left_semi")
 
 
-def _cells(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cells(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per (line, bound column): file_id, line_no, column_name, value.
 
     The unpivot happens inside each task and is folded by the partial
@@ -61,7 +61,7 @@ def _cells(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _all_cells(spark: SparkSession, data_dir: str,
                lines_by_table: dict[str, DataFrame] | None) -> DataFrame:
-    parts = [_cells(_distinct_lines(spark, data_dir, table, lines_by_table), cols)
+    parts = [cells(_distinct_lines(spark, data_dir, table, lines_by_table), cols)
              for table, cols in LINE_TABLES]
     return parts[0].unionByName(parts[1])
 
@@ -145,7 +145,7 @@ def numeric_summary(spark: SparkSession, data_dir: str,
         values = values.unionByName(p)
     values = (values.filter(F.col("v").isNotNull())
               .join(types, ["file_id", "column_name"], "left_semi"))
-    summary = exact_quantiles(values, ["file_id", "column_name"], "v", (0.25, 0.5, 0.75))
+    summary = exact_quantiles(values, ["file_id", "column_name"], "v", (0.25, 0.5, 0.75), spread=True)
     return summary.select("file_id", "column_name", F.col("n").alias("count"), "mean", "std", "min",
                           F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
