@@ -21,9 +21,9 @@ def _campaign_facts(star, annee: int | None) -> DataFrame:
     return star.admission_stats.join(star.campaign_years(annee), "id_campagne")
 
 
-def selectivity_ranking(spark: SparkSession, data_dir: str, annee: int = 2023,
+def selectivity_ranking(spark: SparkSession, data_dir: str, annee: int | None = 2023,
                         domaine: str | None = None, limite: int = 20) -> DataFrame:
-    """Most selective programmes of a campaign, lowest access rate first.
+    """Most selective programmes of a campaign, or with ``annee=None`` of each, lowest access rate first.
 
     Each row carries its rank with gaps among all kept rows of its field.  The
     global top ``limite`` rows are taken first and ranked afterwards: a row with a
@@ -41,10 +41,14 @@ def selectivity_ranking(spark: SparkSession, data_dir: str, annee: int = 2023,
             .join(fields, "id_domaine")
             .join(s.institutions.select("id_etab", "uai", "nom", "academie"), "id_etab"))
     order = [F.col("taux_acces").asc(), F.col("uai").asc(), F.col("libelle").asc()]
-    top = rows.orderBy(*order).limit(limite)
+    if annee is None:
+        nth = F.row_number().over(Window.partitionBy("annee").orderBy(*order))
+        top, order = rows.withColumn("nth", nth).filter(F.col("nth") <= limite), ["annee", *order]
+    else:
+        top = rows.orderBy(*order).limit(limite)
     ranked = top.withColumn(
         "rang_selectivite",
-        F.rank().over(Window.partitionBy("id_domaine").orderBy("taux_acces")))
+        F.rank().over(Window.partitionBy("annee", "id_domaine").orderBy("taux_acces")))
     return ranked.orderBy(*order).select(
         F.substring("nom", 1, 60).alias("etablissement"),
         "academie",
@@ -85,9 +89,14 @@ def admissions_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("domaine", "annee")
 
 
-def top_selective_by_district(spark: SparkSession, data_dir: str, annee: int = 2023,
+def _with_year(annee: int | None) -> list[str]:
+    """The column that tells campaigns apart, where a query covers all of them."""
+    return ["annee"] if annee is None else []
+
+
+def top_selective_by_district(spark: SparkSession, data_dir: str, annee: int | None = 2023,
                               top_n: int = 3) -> DataFrame:
-    """The ``top_n`` most selective programmes of each education district.
+    """The ``top_n`` most selective programmes of each education district; ``annee=None`` for each campaign.
 
     ``row_number <= n`` is planned with a group limit on both sides of the
     shuffle, so a large district sends at most ``n`` rows per task.
@@ -98,7 +107,7 @@ def top_selective_by_district(spark: SparkSession, data_dir: str, annee: int = 2
             .join(s.programmes.select("id_form", "id_etab", "libelle", "niveau"), "id_form")
             .join(s.institutions.filter(F.col("academie").isNotNull())
                   .select("id_etab", "uai", "nom", "academie"), "id_etab"))
-    w = Window.partitionBy("academie").orderBy(
+    w = Window.partitionBy("annee", "academie").orderBy(
         F.col("taux_acces").asc(), F.col("uai").asc(), F.col("libelle").asc())
     return (rows.withColumn("rang", F.row_number().over(w))
             .filter(F.col("rang") <= top_n)
@@ -110,21 +119,24 @@ def top_selective_by_district(spark: SparkSession, data_dir: str, annee: int = 2
                 "taux_acces",
                 "nb_voeux",
                 "niveau",
+                *_with_year(annee),
             ).orderBy("academie", "rang"))
 
 
-def admitted_profile_by_level(spark: SparkSession, data_dir: str, annee: int = 2023) -> DataFrame:
-    """Mean access rate and admitted-student shares per degree level for a campaign."""
+def admitted_profile_by_level(spark: SparkSession, data_dir: str, annee: int | None = 2023) -> DataFrame:
+    """Mean access rate and admitted-student shares per degree level for a campaign, or with None for each."""
     s = load_star(spark, data_dir)
     rows = _campaign_facts(s, annee).join(s.programmes.select("id_form", "niveau"), "id_form")
-    return rows.groupBy("niveau").agg(
+    profile = rows.groupBy("niveau", *_with_year(annee)).agg(
         F.count(F.lit(1)).alias("nb_formations"),
         rounded_mean(F.col("taux_acces"), 1).alias("moy_taux_acces"),
         rounded_mean(F.col("pct_femmes"), 1).alias("moy_pct_femmes"),
         rounded_mean(F.col("pct_boursiers"), 1).alias("moy_pct_boursiers"),
         rounded_mean(F.col("pct_mention_tb"), 1).alias("moy_pct_mention_tb"),
         F.sum("nb_admis").cast("bigint").alias("total_admis"),
-    ).orderBy(F.col("moy_taux_acces").asc_nulls_last())
+    )
+    return profile.select(*[c for c in profile.columns if c != "annee"], *_with_year(annee)).orderBy(
+        F.col("moy_taux_acces").asc_nulls_last())
 
 
 PROFILE_METRICS = ("moy_pct_femmes", "moy_pct_boursiers", "moy_pct_mention_tb")
@@ -137,19 +149,26 @@ def admitted_profile_long(spark: SparkSession, data_dir: str, annee: int = 2023)
             .unpivot("niveau", list(PROFILE_METRICS), "metric", "value"))
 
 
-def admissions_kpis(spark: SparkSession, data_dir: str, annee: int = 2023) -> DataFrame:
-    """One row of headline figures for a campaign; zeros when nothing matches."""
+def admissions_kpis(spark: SparkSession, data_dir: str, annee: int | None = 2023) -> DataFrame:
+    """One row of headline figures for a campaign; zeros when nothing matches.
+
+    With ``annee=None`` one row for each stored campaign.
+    """
     s = load_star(spark, data_dir)
     rows = (_campaign_facts(s, annee)
             .join(s.programmes.select("id_form", "id_etab"), "id_form")
             .join(s.institutions.select("id_etab"), "id_etab"))
-    return rows.agg(
+    figures = (
         F.count_distinct("id_form").alias("nb_formations"),
         F.count_distinct("id_etab").alias("nb_etablissements"),
         F.coalesce(F.sum("nb_voeux"), F.lit(0)).cast("bigint").alias("total_voeux"),
         F.coalesce(F.sum("nb_admis"), F.lit(0)).cast("bigint").alias("total_admis"),
         F.coalesce(rounded_mean(F.col("taux_acces"), 1), F.lit(0.0)).alias("taux_acces_moyen"),
     )
+    if annee is not None:
+        return rows.agg(*figures)
+    each = s.campaign_years().select("annee").join(rows.groupBy("annee").agg(*figures), "annee", "left")
+    return each.fillna(0).select(*[c for c in each.columns if c != "annee"], "annee")
 
 
 def institution_scorecard(spark: SparkSession, data_dir: str, annee: int = 2023) -> DataFrame:

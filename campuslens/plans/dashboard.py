@@ -39,20 +39,17 @@ def _served_root(spark: SparkSession, out_dir: str | None) -> str:
 def refresh_dashboard_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the nine datasets and replace those served before; return their row counts.
 
-    Datasets of one campaign hold its ``annee``; the others are counted under year 0.
+    Datasets by campaign hold its ``annee`` and are computed for all campaigns in one pass over
+    the facts; the others are counted under year 0.
     """
     root = _served_root(spark, out_dir)
     run = new_run_dir(spark, "refresh", root)
     campaigns = read_table(spark, data_dir, "campaigns").select(F.col("annee").cast("smallint").alias("annee"))
     years = campaigns.distinct().dropna()
-    # Constraints allow one campaign a year between 2018 and 2030.
-    listed = sorted(row.annee for row in years.collect())
     counts = []
     for name, query in PER_CAMPAIGN.items():
-        parts = [query(spark, data_dir, annee=y).withColumn("annee", F.lit(y).cast("smallint")) for y in listed]
-        if not parts:
-            continue
-        rows = written(reduce(DataFrame.unionByName, parts), f"{run}/{name}")
+        each = query(spark, data_dir, annee=None)
+        rows = written(each.withColumn("annee", F.col("annee").cast("smallint")), f"{run}/{name}")
         counts.append(years.join(rows.groupBy("annee").agg(F.count(F.lit(1)).alias("n")), "annee", "left")
                       .select(F.lit(name).alias("dataset"), "annee",
                               F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count")))

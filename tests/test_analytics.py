@@ -6,10 +6,12 @@ import pytest
 
 from campuslens.plans import admissions as A
 from campuslens.plans import outcomes as O
+from campuslens.plans.cube import admissions_cube
 from campuslens.plans import reference_sql
 from tests.oracle import assert_same_rows
 
 QUERIES = {
+    "admissions_cube": admissions_cube,
     "selectivity_ranking": A.selectivity_ranking,
     "admissions_trend": A.admissions_trend,
     "top_selective_by_district": A.top_selective_by_district,
@@ -49,3 +51,10 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), reference_sql(name), odd_dir,
                      ordered=name in ORDERED)
+
+
+def test_a_cube_without_facts_is_one_row_of_zeros(spark, sf0001, tmp_path):
+    for t in ("admission_stats", "outcome_stats", "programmes", "institutions", "study_fields", "campaigns"):
+        rows = spark.read.parquet(f"{sf0001}/{t}.parquet")
+        (rows.limit(0) if t == "admission_stats" else rows).write.parquet(f"{tmp_path}/{t}.parquet")
+    assert list(map(tuple, admissions_cube(spark, str(tmp_path)).collect())) == [("", *[None] * 4, 0, 0, *[None] * 4)]
