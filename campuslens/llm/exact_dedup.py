@@ -140,14 +140,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row left of each group of equal texts."""
-    index = build_index(docs, id_col, text_col).select(
-        F.col("keep_id").alias("_keep"), F.col("text_sha256").alias("_text"))
-    rows = docs.withColumn("_sha", F.sha2(single_spaced(F.col(text_col)), 256))
-    kept = rows.join(index, rows[id_col].eqNullSafe(index["_keep"]) & (rows["_sha"] == index["_text"]))
-    first = Window.partitionBy("_keep", "_text").orderBy(F.lit(0))
-    return (kept.withColumn("_nth", F.row_number().over(first)).filter(F.col("_nth") == 1)
-            .select(*docs.columns))
+    """``docs`` with one row left of each group of equal texts, all its columns as they were.
+
+    That is the row with the smallest id, any one of them if it is repeated.
+    """
+    index = build_index(docs, id_col, text_col).select(F.col("keep_id").alias("id"), F.col("text_sha256").alias("sha"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("own_id"),
+                       F.sha2(single_spaced(F.col(text_col)), 256).alias("own_sha"))
+    kept = rows.join(index, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_sha") == F.col("sha")))
+    first = Window.partitionBy("id", "sha").orderBy(F.lit(0))
+    return kept.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") == 1).select("row.*")
 
 
 def exact_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

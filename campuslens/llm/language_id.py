@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from campuslens.llm.suffix_automaton import SuffixAutomaton
 from campuslens.sources.tables import read_table
 
-#: The labelled sample: so many documents of each language, and of each so many characters.
-SAMPLE_DOCUMENTS = 24
-SAMPLE_CHARS = 1000
+#: The labelled sample: whole texts of so many characters together for each language, and so
+#: many texts at most.
+SAMPLE_CHARS = 24_000
+SAMPLE_DOCUMENTS = 100
 UNDETERMINED = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -32,17 +33,27 @@ def normalised(text: str) -> str:
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                      documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> Samples:
-    """Texts of each language in ``labelled``, in an order that depends on nothing but the texts.
+    """Different texts of each language in ``labelled``, chosen by nothing but the texts.
 
-    At most ``documents`` texts of ``chars`` characters per language reach the
-    driver.  Rows without text or language are passed over.
+    Whole texts are taken in hash order as long as they fit into ``chars`` characters, at most
+    ``documents`` of them; where none of a language fits, its first text is taken alone.
+    Copies count once, and rows without text or language are passed over.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars).alias("text"))
-    rows = rows.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    mixed = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    few = rows.withColumn("nth", F.row_number().over(mixed)).filter(F.col("nth") <= documents)
-    texts: dict[str, list[str]] = {}
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.length(text_col).alias("size"),
+                           F.xxhash64(text_col).alias("hash")).filter(F.col("lang").isNotNull() & (F.col("size") > 0))
+    mixed = Window.partitionBy("lang").orderBy(F.col("size") > chars, "hash")
+    known = rows.groupBy("lang", "hash").agg(F.min("size").alias("size"))
+    few = known.withColumn("nth", F.row_number().over(mixed)).filter(F.col("nth") <= documents)
+    chosen, room = [], {}
     for row in few.orderBy("lang", "nth").collect():
+        left = room.setdefault(row.lang, chars)
+        if row.size <= left or left == chars:
+            chosen.append((row.lang, row.hash))
+            room[row.lang] = max(left - row.size, 0)
+    wanted = F.broadcast(labelled.sparkSession.createDataFrame(chosen, "lang string, hash long"))
+    texts: dict[str, list[str]] = {}
+    for row in rows.join(wanted, ["lang", "hash"]).groupBy("lang", "hash").agg(
+            F.min("text").alias("text")).orderBy("lang", "hash").collect():
         texts.setdefault(row.lang, []).append(row.text)
     return tuple((lang, tuple(own)) for lang, own in texts.items())
 
@@ -75,7 +86,10 @@ def phrases(text: str, root: dict) -> int:
 
 
 def predict(text: str | None, samples: Samples) -> tuple[str, float]:
-    """The language of a text and how clearly it wins: 0 for a tie, towards 1 for no rival."""
+    """The language of a text and how clearly it wins: 0 for a tie, towards 1 for no rival.
+
+    Of languages that tie, the first in the alphabet is given.  Repeated rows get equal results.
+    """
     if not text or not samples or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     text = normalised(text)

@@ -133,15 +133,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row left of each group; rows that belong to no group stay."""
+    """``docs`` with one row left of each group; rows that belong to no group stay.
+
+    All columns stay as they were.  Of rows that repeat the id that stays, one is left.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
     stays = (groups.filter(F.col("component_id").isNotNull() & F.col("id").isNotNull())
-             .groupBy("component_id").agg(F.min(F.struct("id", "text_hash")).alias("s"))
-             .select(F.col("s.id").alias("_id"), F.col("s.text_hash").alias("_hash")))
-    kept = docs.join(stays, (docs[id_col] == stays["_id"]) & (F.xxhash64(docs[text_col]) == stays["_hash"]))
-    one = Window.partitionBy("_id", "_hash").orderBy(F.lit(0))
-    kept = kept.withColumn("_nth", F.row_number().over(one)).filter(F.col("_nth") == 1)
-    return kept.select(*docs.columns).unionByName(docs.filter(F.col(id_col).isNull()))
+             .groupBy("component_id").agg(F.min(F.struct("id", "text_hash")).alias("s")).select("s.*"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).cast("long").alias("id"),
+                       F.xxhash64(text_col).alias("text_hash"))
+    one = Window.partitionBy("id", "text_hash").orderBy(F.lit(0))
+    kept = rows.join(stays, ["id", "text_hash"]).withColumn("nth", F.row_number().over(one)).filter(F.col("nth") == 1)
+    return kept.select("row.*").unionByName(docs.filter(F.col(id_col).isNull()))
 
 
 def near_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,13 @@ def test_odd_rows(spark):
     rows = [(5, "a  b"), (3, "a\tb"), (9, "a b "), (1, None), (2, ""), (4, " "), (6, "A b"), (5, "a  b"),
             (None, "a b"), (None, "only here"), (7, "x" * 300_000), (8, "x" * 300_000), (10, " \n ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
-        "*", "'clash' as keep_id", "'clash' as key", "1 as bucket")
+        "*", "'clash' as keep_id", "'clash' as key", "1 as bucket", "2 as row", "3 as id", "4 as sha",
+        "5 as nth", "6 as _text", "7 as own_id")
     got = duplicate_groups(docs, bucket_bytes=50)
     assert sorted(map(tuple, got.collect()), key=repr) == brute_force(rows)
     left = drop_duplicates(docs)
     assert left.columns == docs.columns
+    assert {tuple(r)[2:] for r in left.collect()} == {tuple(docs.first())[2:]}
     assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 1, 3, 4, 6, 7, 9, 10]
     assert duplicate_groups(docs.limit(0)).count() == drop_duplicates(docs.limit(0)).count() == 0
 

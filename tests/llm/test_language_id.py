@@ -1,5 +1,5 @@
 from campuslens.llm.language_id import (language, language_report, language_samples, normalised,
-                                        phrases, _parsers)
+                                        phrases, predict, _parsers)
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,23 @@ def test_phrases_are_longest_matches():
         assert phrases(text, root) == slow_phrases(text, [normalised(t) for t in texts])
 
 
+def test_predictions_equal_those_of_searching_all_samples():
+    samples = (("en", ("the cat sat on the mat", "that hat")), ("fr", ("le chat est sur le tapis",)), ("xx", ("zz",)))
+    for text in ("the hat", "le tapis", "chat", "a cat est sur", "zz zz", "qqq"):
+        slow = sorted((slow_phrases(normalised(text), [normalised(t) for t in own]), lang) for lang, own in samples)
+        assert predict(text, samples) == (slow[0][1], 1 - slow[0][0] / slow[1][0])
+
+
+def test_samples_are_whole_different_texts(spark):
+    rows = [("en", "same text")] * 50 + [("en", f"text {i} " * 5) for i in range(9)] + [("de", "x" * 500), ("de", "y" * 400)]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    samples = dict(language_samples(df, chars=100))
+    assert samples["de"] in (("x" * 500,), ("y" * 400,))
+    assert len(set(samples["en"])) == len(samples["en"]) > 1 and sum(map(len, samples["en"])) <= 100
+    assert set(samples["en"]) <= {t for _, t in rows}
+    assert len(dict(language_samples(df))["en"]) == 10
+
+
 def test_odd_rows(spark):
     learned = [("en", "the dog and the other dogs were there"), ("de", "der Hund und die anderen Hunde waren da"),
                (None, "no language"), ("fr", None), ("es", "")]
