@@ -3,6 +3,11 @@
 Toxic documents go first, then copies, near-copies and documents that hold benchmark
 passages; what is left is mixed to the target weights of its languages.  Each stage
 takes the documents that the one before it kept and is written before the next begins.
+
+NULL and empty texts are equal texts without words: one of them is left and mixed like other
+documents.  Repeated rows are copies.  Of equal or similar texts the one with the smallest
+doc_id stays; rows without a doc_id are compared by their texts only.  Empty tables give an
+empty result, and all other columns of the documents come through as they are.
 """
 
 from __future__ import annotations
