@@ -19,8 +19,8 @@ from campuslens.sources.tables import read_table
 
 #: The labelled sample: whole texts of so many characters together for each language, and so
 #: many texts at most.
-SAMPLE_CHARS = 24_000
-SAMPLE_DOCUMENTS = 100
+SAMPLE_CHARS = 21_000
+SAMPLE_DOCUMENTS = 24
 UNDETERMINED = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
