@@ -20,7 +20,7 @@ def comparable_programmes(spark: SparkSession, data_dir: str, annee: int = 2023,
     """
     s = load_star(spark, data_dir)
     rows = (s.admission_stats.join(s.campaign_years(annee), "id_campagne")
-            .join(s.programmes.select("id_form", "id_domaine", "niveau"), "id_form")
+            .join(s.programmes.select("id_form", "id_domaine", "niveau").hint("merge"), "id_form")
             .dropna(subset=["id_domaine", *PROFILE]))
     hundredths = rows.select("id_form", "id_domaine", "niveau", *[(F.col(c) * 100).cast("int").alias(c) for c in PROFILE])
     near = nearest_in_group(hundredths, ["id_domaine", "niveau"], PROFILE, "id_form", k)

@@ -33,6 +33,13 @@ def test_clusters_outliers_equal_points_and_small_groups(spark, k):
     assert sorted(map(tuple, got.collect())) == slow_neighbours(rows, k)
 
 
+def test_no_table_of_points_is_sent_to_every_task(spark, capsys):
+    rows = spark.createDataFrame([(i, "a", i % 7, i % 5) for i in range(60)], "n long, g string, x int, y int")
+    nearest_in_group(rows, ["g"], ["x", "y"], "n", 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_comparable_programmes_match_the_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
