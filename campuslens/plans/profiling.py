@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.text import INTEGER_RE, is_missing, null_if_missing, plain_number, strip
 from campuslens.operators.quantiles import exact_quantiles
+from campuslens.operators.staging import distinct_lines
 from campuslens.session import new_run_dir
 from campuslens.sources import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMNS, read_lines, read_table
 
@@ -43,7 +44,7 @@ def _distinct_lines(spark: SparkSession, data_dir: str, table: str,
     if lines is not None:
         return lines[table]
     files = read_table(spark, data_dir, "landed_files").select("file_id")
-    return read_lines(spark, data_dir, table).distinct().join(files, "file_id", "left_semi")
+    return distinct_lines(read_lines(spark, data_dir, table)).join(files, "file_id", "left_semi")
 
 
 def cells(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
