@@ -234,8 +234,12 @@ def file_preview(spark: SparkSession, data_dir: str, n: int = 3,
     w = Window.partitionBy("file_id").orderBy("line_no")
     for table, cols in LINE_TABLES:
         lines = lines_by_table[table] if lines_by_table else read_table(spark, data_dir, table)
-        # Each task passes on the lines with its lowest numbers only; copies go after that.
-        lines = (lines.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= n).drop("_r")
+        # The lowest line numbers are found without the texts: n for each file, or fewer.
+        lowest = (lines.select("file_id", "line_no").withColumn("_r", F.dense_rank().over(w))
+                  .filter(F.col("_r") <= n).select(F.col("file_id").alias("_file"), F.col("line_no").alias("_line"))
+                  .distinct())
+        wanted = (F.col("file_id") == F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
+        lines = (lines.join(F.broadcast(lowest), wanted, "left_semi")
                  .distinct().join(files, "file_id", "left_semi"))
         parts.append(lines.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
                      .select("file_id", "line_no", F.array(*[F.col(c) for c in cols]).alias("fields")))
