@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.text import is_missing, null_if_missing, plain_number, strip
 from campuslens.operators.assignment import best_pairs
+from campuslens.operators.staging import distinct_lines
 from campuslens.plans.profiling import ADMISSION_EXPECTED, LINE_TABLES, SURVEY_EXPECTED, cells, header_audit
 from campuslens.session import new_run_dir, written
 from campuslens.sources import read_lines, read_table
@@ -141,7 +142,7 @@ def profile_new_files(spark: SparkSession, data_dir: str, folder: str) -> None:
     number = plain_number(value)
     parts = []
     for table, columns in LINE_TABLES:
-        lines = read_lines(spark, data_dir, table).join(new.select("file_id"), "file_id", "left_semi").distinct()
+        lines = distinct_lines(read_lines(spark, data_dir, table).join(new.select("file_id"), "file_id", "left_semi"))
         parts.append(cells(lines, columns))
     profiles = parts[0].unionByName(parts[1]).groupBy("file_id", "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(is_missing(F.col("value"))).alias("n_missing"),
