@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.text import INTEGER_RE, is_missing, null_if_missing, plain_number, strip
 from campuslens.operators.quantiles import exact_quantiles
-from campuslens.operators.staging import distinct_lines
-from campuslens.session import new_run_dir
+from campuslens.operators.staging import distinct_lines, file_side
+from campuslens.session import new_run_dir, written
 from campuslens.sources import ADMISSION_TEXT_COLUMNS, SURVEY_TEXT_COLUMNS, read_lines, read_table
 
 LINE_TABLES = (("admission_lines", ADMISSION_TEXT_COLUMNS), ("survey_lines", SURVEY_TEXT_COLUMNS))
@@ -102,12 +102,24 @@ def _half_even_pct(n_missing: F.Column, n_rows: F.Column) -> F.Column:
 
 def missing_value_profile(spark: SparkSession, data_dir: str,
                           lines_by_table: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Per landed file and bound column: missing count and share, and the first present value."""
+    """Per landed file and bound column: missing count and share, and the first present value.
+
+    The numbers of the first lines are found before their values: sums that carry texts
+    would have every cell sorted.
+    """
     miss = is_missing(F.col("value"))
-    s = _all_cells(spark, data_dir, lines_by_table).groupBy("file_id", "column_name").agg(
+    found = written(_all_cells(spark, data_dir, lines_by_table).groupBy("file_id", "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(miss).alias("n_missing"),
-        F.min_by(F.col("value"), F.when(~miss, F.col("line_no"))).alias("first"))
+        F.min(F.when(~miss, F.col("line_no"))).alias("line_no")), f"{new_run_dir(spark, 'missing_values')}/counts")
+    files = read_table(spark, data_dir, "landed_files")
+    key = ["file_id", "line_no"]
+    firsts = [cells(lines.join(file_side(found.select(*key).distinct(), files), key, "left_semi"), cols)
+              for table, cols in LINE_TABLES
+              for lines in [lines_by_table[table] if lines_by_table else read_table(spark, data_dir, table)]]
+    first = (firsts[0].unionByName(firsts[1]).filter(~miss).join(found, [*key, "column_name"], "left_semi")
+             .groupBy("file_id", "column_name").agg(F.min("value").alias("first")))
+    s = found.join(first, ["file_id", "column_name"], "left")
     return s.select("file_id", "column_name", "n_missing",
                     _half_even_pct(F.col("n_missing"), F.col("n_rows")).alias("pct_missing"),
                     F.coalesce(F.col("first"), F.lit("N/A")).alias("first_example"))
@@ -259,20 +271,20 @@ def profile_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None
         _distinct_lines(spark, data_dir, table).write.mode("errorifexists").parquet(path)
         lines[table] = spark.read.parquet(path)
 
-    def written(name: str, df: DataFrame) -> DataFrame:
+    def report(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
-    types = written("column_types", infer_column_types(spark, data_dir, lines))
-    audit = written("header_audit", header_audit(spark, data_dir))
+    types = report("column_types", infer_column_types(spark, data_dir, lines))
+    audit = report("header_audit", header_audit(spark, data_dir))
     reports = {
         "column_types": types,
-        "missing_values": written("missing_values", missing_value_profile(spark, data_dir, lines)),
-        "numeric_summary": written("numeric_summary", numeric_summary(spark, data_dir, lines, types)),
+        "missing_values": report("missing_values", missing_value_profile(spark, data_dir, lines)),
+        "numeric_summary": report("numeric_summary", numeric_summary(spark, data_dir, lines, types)),
         "header_audit": audit,
-        "rename_suggestions": written("rename_suggestions", rename_suggestions(spark, data_dir)),
-        "join_keys": written("join_keys", join_key_discovery(spark, data_dir)),
-        "preview": written("preview", file_preview(spark, data_dir, lines_by_table=lines)),
+        "rename_suggestions": report("rename_suggestions", rename_suggestions(spark, data_dir)),
+        "join_keys": report("join_keys", join_key_discovery(spark, data_dir)),
+        "preview": report("preview", file_preview(spark, data_dir, lines_by_table=lines)),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("report"), "rows", F.lit(f"{out_dir}/{name}").alias("path"))

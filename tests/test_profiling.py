@@ -34,3 +34,13 @@ def test_profile_job_writes_every_report(spark, sf0001):
     assert set(reports) == {"column_types", "missing_values", "numeric_summary", "header_audit",
                             "rename_suggestions", "join_keys", "preview"}
     assert reports["column_types"] > 0 and reports["preview"] > 0
+
+
+def test_missing_values_are_counted_without_sorting_cells(spark, odd_dir, monkeypatch, capsys):
+    counted = []
+    write = P.written
+    monkeypatch.setattr(P, "written", lambda df, path: counted.append(df) or write(df, path))
+    P.missing_value_profile(spark, odd_dir)
+    counted[0].explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
