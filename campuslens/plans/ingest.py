@@ -18,7 +18,7 @@ from campuslens.operators import staging as st
 from campuslens.operators.resolve import nearest_campaigns
 from campuslens.sources.raw_exports import file_encoding
 from campuslens.operators.validation import validate_admissions, validate_surveys
-from campuslens.session import new_run_dir
+from campuslens.session import configured, new_run_dir
 from campuslens.sources import read_lines, read_table
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,8 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
-    w.parquet(path)
+    with configured(df.sparkSession, st.OUTCOME_WRITERS if partition_by else {}):
+        w.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
