@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from campuslens.plans import ingest as I
 from campuslens.plans import reference_sql
 from campuslens.plans import resolution as R
+from tests.landed import write_landed
 from tests.oracle import assert_same_rows
 
 JOBS = {
@@ -39,14 +40,15 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
 
 
-def test_outcomes_are_written_side_by_side(spark, odd_dir, tmp_path, monkeypatch):
+def test_outcomes_are_written_side_by_side(spark, tmp_path, monkeypatch):
     """A task that may keep no more files open than there are outcomes sorts its lines first."""
+    folder = write_landed(spark, str(tmp_path), [{"line_no": 1, "uai": "0750001A"}, {"line_no": 2, "uai": "none"}])
     name, allowed = "spark.sql.maxConcurrentOutputFileWriters", []
     write = DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet",
                         lambda self, path: allowed.append(int(spark.conf.get(name))) or write(self, path))
     before = spark.conf.get(name)
-    I.stage_admission_lines(spark, odd_dir, str(tmp_path / "staging"))
+    I.stage_admission_lines(spark, folder, str(tmp_path / "staging"))
     outcomes = [p for p in (tmp_path / "staging").iterdir() if p.name.startswith("outcome=")]
     assert allowed[0] > len(outcomes) == 2
     assert spark.conf.get(name) == before

@@ -6,6 +6,7 @@ import pytest
 
 from campuslens.plans import profiling as P
 from campuslens.plans import reference_sql
+from tests.landed import write_landed
 from tests.oracle import assert_same_rows
 
 JOBS = {
@@ -36,11 +37,16 @@ def test_profile_job_writes_every_report(spark, sf0001):
     assert reports["column_types"] > 0 and reports["preview"] > 0
 
 
-def test_missing_values_are_counted_without_sorting_cells(spark, odd_dir, monkeypatch, capsys):
+def test_missing_values_are_counted_without_sorting_cells(spark, tmp_path, monkeypatch, capsys):
+    lines = [{"line_no": 4, "ville": "Albi"}, {"line_no": 1}, {"line_no": 2, "ville": "Sète"},
+             {"line_no": 2, "ville": "Sète"}]
+    folder = write_landed(spark, str(tmp_path), lines)
     counted = []
     write = P.written
     monkeypatch.setattr(P, "written", lambda df, path: counted.append(df) or write(df, path))
-    P.missing_value_profile(spark, odd_dir)
+    found = {r.column_name: (r.n_missing, r.pct_missing, r.first_example)
+             for r in P.missing_value_profile(spark, folder).collect()}
+    assert found["ville"] == (1, 33.3, "Sète") and found["capacite"] == (3, 100.0, "N/A")
     counted[0].explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "SortAggregate" not in plan
