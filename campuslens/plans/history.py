@@ -25,27 +25,28 @@ def admission_fact_history(spark: SparkSession, data_dir: str, out_dir: str | No
 
     At any moment a fact has the measures of the last accepted line, in source order, that had
     landed by then, or its stored ones if none had.  So the lines of a fact are taken in the
-    order of landing, each with the last line so far; a version begins where the measures
-    change.  Lines that landed together are first reduced to the last of them.
+    order of landing, each with the last line so far, those that landed together included; a
+    version begins where the measures change.  Rejected lines come along without their measures:
+    a filter on the checks would be moved ahead of the parsing and repeat it for every check.
     """
     files, headers, campaigns = (read_table(spark, data_dir, t) for t in ("landed_files", "file_headers", "campaigns"))
     lines = st.classify_admission_lines(read_lines(spark, data_dir, "admission_lines"), files, headers, dedupe=False)
-    accepted = (validate_admissions(lines.filter(F.size("failed") == 0)).filter("accepted")
-                .join(F.broadcast(campaigns.select(F.col("annee").alias("campaign_year"))), "campaign_year")
-                .join(st.file_side(files.select("file_id", "path"), files), "file_id"))
+    checked = (validate_admissions(lines.filter(F.size("failed") == 0))
+               .join(F.broadcast(campaigns.select(F.col("annee").alias("campaign_year"))), "campaign_year")
+               .join(st.file_side(files.select("file_id", "path"), files), "file_id"))
     measures = F.struct(*[stored_counts(c).alias(c) for c in wh.ADMISSION_FACT_COUNTS],
                         *[stored_pct(c).alias(c) for c in wh.ADMISSION_FACT_PCTS])
-    landed = accepted.select(
+    line = F.struct(admission_source_order().alias("ord"), measures.alias("m"))
+    landed = checked.select(
         "uai", wh.programme_label(F.col("filiere_detaillee")).alias("libelle"),
         F.col("campaign_year").cast("smallint").alias("annee"), F.col("landed_at").alias("valid_from"),
-        F.struct(admission_source_order().alias("ord"), measures.alias("m")).alias("line")).groupBy(
-        *FACT, "valid_from").agg(F.max("line").alias("line"))
+        F.when(F.col("accepted"), line).alias("line"))
     order = landed.schema["line"].dataType["ord"].dataType
     stored = admission_facts_view(spark, Warehouse.current(spark, data_dir)).select(
         *FACT, F.lit(None).cast("timestamp").alias("valid_from"),
         F.struct(F.lit(None).cast(order).alias("ord"), F.struct(*MEASURES).alias("m")).alias("line"))
     in_time = Window.partitionBy(*FACT).orderBy("valid_from")  # NULL, before any line, comes first
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     states = stored.unionByName(landed).select(*FACT, "valid_from", F.max("line").over(so_far)["m"].alias("m"))
     changes = states.withColumn("same", F.lag("m").over(in_time).eqNullSafe(F.col("m"))).filter(~F.col("same"))
     history = changes.select(*FACT, F.row_number().over(in_time).alias("version"), "valid_from",

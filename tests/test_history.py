@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from campuslens.plans import history as H
 from campuslens.plans import load as L
 from campuslens.plans.history import FACT, MEASURES, admission_fact_history, facts_at
 
@@ -31,3 +32,13 @@ def test_facts_at_a_moment(spark, odd_dir, tmp_path):
     assert rows(history.filter("valid_to is null")) == rows(facts_at(history, landings[-1] + datetime.timedelta(1)))
     versions = history.groupBy(*FACT).agg(F.max("version").alias("last"), F.count(F.lit(1)).alias("n"))
     assert versions.filter("last <> n").count() == 0 and versions.filter("n > 1").count() > 0
+
+
+def test_lines_are_parsed_once_and_sorted_only_after_the_shuffle(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(H, "written", lambda df, path: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    admission_fact_history(spark, odd_dir)
+    # Seven measures, and the code in the filter and in the list of failed checks.
+    assert plans[0].count("RLIKE") <= len(MEASURES) + 2
+    assert "max(line" in plans[0] and "Aggregate [uai" not in plans[0]
